@@ -1,0 +1,22 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped whole to every executor.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Return ``df`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    The side is persisted (memory and disk) and counted up to ``max_rows + 1``
+    rows; above the bound it is returned unmarked, so the planner falls back to a
+    shuffle join and nothing unbounded is broadcast.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.limit(max_rows + 1).count()
+    return F.broadcast(cached) if n <= max_rows else cached
