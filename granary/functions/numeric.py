@@ -8,6 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Amounts are summed as exact decimals so that totals do not depend on the order
+# in which partitions are combined (double sums differ in the last bits).
+AMOUNT = T.DecimalType(38, 6)
 
 _INF = float("inf")
 
@@ -52,3 +57,13 @@ def problem_of(c) -> Column:
         .when(F.isnan(c), F.lit("nan"))
         .when(F.abs(c) == F.lit(_INF), F.lit("infinite"))
     )
+
+
+def exact_amount(c) -> Column:
+    """A finite amount as ``DECIMAL(38, 6)``; null when missing or not finite."""
+    return finite_or_null(c).try_cast(AMOUNT)
+
+
+def exact_sum(c) -> Column:
+    """Order-independent sum of finite amounts, returned as a double (null when none)."""
+    return F.sum(exact_amount(c)).cast("double")

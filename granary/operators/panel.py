@@ -24,19 +24,27 @@ def trim_state(df: DataFrame) -> DataFrame:
     return df.withColumn("state", strip_ws("state"))
 
 
+def version_hash(columns: Sequence[str] = PANEL_COLUMNS) -> Column:
+    """64-bit hash of a whole row; orders two different landings of one grain that
+    share a landing time, the same way in batch and streaming jobs."""
+    return F.xxhash64(*[F.col(c) for c in columns])
+
+
 def latest_per_grain(
     df: DataFrame, grain: Sequence[str] = GRAIN, version: str = "ingested_at"
 ) -> DataFrame:
     """One row per grain: the one with the greatest ``version``.
 
-    Ties on ``version`` are broken by the remaining columns, so the choice is the
-    same on every run and partitioning (exact copies are interchangeable).  The
-    ``row_number() == 1`` form lets Spark insert a per-partition group limit before
-    the shuffle, so copies and superseded versions are dropped map-side.  The grain
-    is fine-grained, so a state holding a third of all rows still spreads evenly.
+    Ties on ``version`` are broken by a hash of the whole row and then by the
+    remaining columns, so the choice is the same on every run and partitioning
+    (exact copies are interchangeable).  The ``row_number() == 1`` form lets Spark
+    insert a per-partition group limit before the shuffle, so copies and
+    superseded versions are dropped map-side.  The grain is fine-grained, so a
+    state holding a third of all rows still spreads evenly over the reducers.
     """
     others = [c for c in df.columns if c not in grain and c != version]
-    order = [F.col(version).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in others]
+    order = [F.col(version).desc_nulls_last(), version_hash(df.columns).desc()]
+    order += [F.col(c).desc_nulls_last() for c in others]
     w = Window.partitionBy(*grain).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from granary.functions.calendar import calendar_year, delay_days
-from granary.functions.numeric import finite, finite_or_null, round_half_even, safe_ratio
+from granary.functions.numeric import exact_sum, finite, round_half_even, safe_ratio
 from granary.functions.text import name_key, strip_ws
 from granary.operators.panel import trim_state
 from granary.sources.schemas import GRAIN, PANEL_COLUMNS
@@ -159,11 +159,11 @@ def over_withdrawal_by_state(clean: DataFrame) -> DataFrame:
 
 
 def leakage_by_state_year(clean: DataFrame) -> DataFrame:
-    """Per (state, year, commodity): summed allocation and offtake, leakage of the
-    sums (2 dp, half-even), distinct districts and months."""
+    """Per (state, year, commodity): summed allocation and offtake (exact decimal
+    sums), leakage of the sums (2 dp, half-even), distinct districts and months."""
     g = clean.groupBy("state", "year", "commodity").agg(
-        F.sum("allocation").alias("allocation"),
-        F.sum("offtake").alias("offtake"),
+        exact_sum("allocation").alias("allocation"),
+        exact_sum("offtake").alias("offtake"),
         F.count_distinct("district").alias("districts"),
         F.count_distinct("month").alias("months"),
     )
@@ -180,8 +180,8 @@ def state_month_totals(current: DataFrame) -> DataFrame:
     where both are finite."""
     a, o = F.col("allocation"), F.col("offtake")
     return current.groupBy("state", "month").agg(
-        F.sum(finite_or_null(a)).alias("allocation"),
-        F.sum(finite_or_null(o)).alias("offtake"),
+        exact_sum(a).alias("allocation"),
+        exact_sum(o).alias("offtake"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(finite(a) & finite(o)).alias("valid_rows"),
     )

@@ -488,3 +488,72 @@ def run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     lines.write.mode("overwrite").parquet(out + "/report")
     stages.append(("risk_report", spark.read.parquet(out + "/report").count()))
     return spark.createDataFrame([(i + 1, s, n) for i, (s, n) in enumerate(stages)], "step int, stage string, rows bigint")
+
+
+# ------------------------------------------------------------ streaming
+
+PANEL_FILE = "distribution_panel.parquet"
+
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    from granary.streaming.feed import panel_stream
+
+    return panel_stream(spark, folder, PANEL_FILE)
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def stream_ingest_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the feed as a stream (validated, exactly once); the landed table."""
+    from granary.streaming import jobs as S
+
+    out = run_folder(spark, "stream_ingest_panel")
+    _run(S.start_ingest(_feed(spark, folder), out + "/landed", out + "/quarantine", out + "/checkpoint"))
+    return S.read_landed(spark, out + "/landed")
+
+
+def stream_current_panel(spark: SparkSession, folder: str) -> DataFrame:
+    from granary.streaming import jobs as S
+
+    out = run_folder(spark, "stream_current_panel")
+    _run(S.start_current(_feed(spark, folder), out + "/current", out + "/checkpoint"))
+    return S.read_current(spark, out + "/current")
+
+
+def stream_state_month_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from granary.streaming import jobs as S
+
+    out = run_folder(spark, "stream_state_month_totals")
+    _run(S.start_state_month_totals(_feed(spark, folder), out + "/totals", out + "/checkpoint"))
+    return S.read_state_month_totals(spark, out + "/totals")
+
+
+def stream_over_withdrawal_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    from granary.streaming import jobs as S
+
+    out = run_folder(spark, "stream_over_withdrawal_alerts")
+    _run(S.start_over_withdrawal_alerts(_feed(spark, folder), out + "/alerts", out + "/checkpoint"))
+    return S.read_alerts(spark, out + "/alerts")
+
+
+def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    from granary.streaming import jobs as S
+
+    out = run_folder(spark, "stream_late_arrivals")
+    _run(S.start_late_arrivals(_feed(spark, folder), out + "/late", out + "/checkpoint"))
+    return S.read_late_arrivals(spark, out + "/late")
+
+
+def stream_score_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save models on the batch clean panel, then score the feed as a
+    stream with those models and their stored threshold."""
+    from granary.streaming import jobs as S
+
+    out = run_folder(spark, "stream_score_panel")
+    trained = jobs.train_models(cut_lineage(_clean(spark, folder)), out + "/train")
+    _run(S.start_score(_feed(spark, folder), out + "/train/models", out + "/scores", out + "/checkpoint"))
+    return S.read_scores(spark, out + "/scores", trained.threshold)

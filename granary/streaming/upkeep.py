@@ -1,0 +1,50 @@
+"""Per-grain state function for running totals (runs in Python workers).
+
+Kept free of package imports so it can be shipped to workers by value.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+
+def contribution_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """For one grain: if this batch brings a later version, retract the stored
+    version's contribution and add the new one.  State: the stored version."""
+    pdf = pd.concat(list(batches), ignore_index=True)
+    best = pdf.sort_values(["_ts", "_h"], kind="mergesort").iloc[-1]
+    new = (int(best["_ts"]), int(best["_h"]))
+    rows = []
+    if state.exists:
+        old = state.get
+        if (old[0], old[1]) >= new:
+            return
+        rows.append((-Decimal(old[2]), -Decimal(old[3]), -old[4], -old[5], -1, -old[6]))
+    a_ok, o_ok = bool(best["_a_ok"]), bool(best["_o_ok"])
+    contrib = (
+        Decimal(best["allocation"]) if a_ok else Decimal(0),
+        Decimal(best["offtake"]) if o_ok else Decimal(0),
+        int(a_ok),
+        int(o_ok),
+        1,
+        int(a_ok and o_ok),
+    )
+    rows.append(contrib)
+    state.update((new[0], new[1], str(contrib[0]), str(contrib[1]), contrib[2], contrib[3], contrib[5]))
+    st, month = key[0], int(key[2])
+    yield pd.DataFrame(
+        {
+            "state": [st] * len(rows),
+            "month": [month] * len(rows),
+            "allocation": [r[0] for r in rows],
+            "offtake": [r[1] for r in rows],
+            "n_allocation": [r[2] for r in rows],
+            "n_offtake": [r[3] for r in rows],
+            "rows": [r[4] for r in rows],
+            "valid_rows": [r[5] for r in rows],
+        }
+    )
