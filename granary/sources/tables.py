@@ -92,8 +92,7 @@ def read_dimension(
     """
     ddl = ", ".join(f"`{n}` STRING" for n in names)
     lines = (
-        spark.read.option("wholetext", True)
-        .text(path)
+        spark.read.text(path, wholetext=True)
         .select(F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line"))
         .filter((F.col("pos") > skip_rows) & (F.length(F.trim("line")) > 0))
     )

@@ -1,50 +1,61 @@
-"""Per-grain state function for running totals (runs in Python workers).
+"""Per-key state function for running state-month totals (runs in Python workers).
 
 Kept free of package imports so it can be shipped to workers by value.
+
+The key is (state, month, bucket), where bucket is a hash bucket of (district,
+commodity); the state holds, for every grain of the key, the version currently
+counted and its contribution.  One call handles all of a key's rows in a
+micro-batch, so the Python overhead is per key, not per grain.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
+OUTPUT_COLUMNS = ["state", "month", "allocation", "offtake", "n_allocation", "n_offtake", "rows", "valid_rows"]
+
 
-def contribution_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one grain: if this batch brings a later version, retract the stored
-    version's contribution and add the new one.  State: the stored version."""
+def state_month_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Retract the contribution of every grain version that a later landing
+    replaces, add the new one, and emit the net change for the key."""
     pdf = pd.concat(list(batches), ignore_index=True)
-    best = pdf.sort_values(["_ts", "_h"], kind="mergesort").iloc[-1]
-    new = (int(best["_ts"]), int(best["_h"]))
-    rows = []
-    if state.exists:
-        old = state.get
-        if (old[0], old[1]) >= new:
-            return
-        rows.append((-Decimal(old[2]), -Decimal(old[3]), -old[4], -old[5], -1, -old[6]))
-    a_ok, o_ok = bool(best["_a_ok"]), bool(best["_o_ok"])
-    contrib = (
-        Decimal(best["allocation"]) if a_ok else Decimal(0),
-        Decimal(best["offtake"]) if o_ok else Decimal(0),
-        int(a_ok),
-        int(o_ok),
-        1,
-        int(a_ok and o_ok),
-    )
-    rows.append(contrib)
-    state.update((new[0], new[1], str(contrib[0]), str(contrib[1]), contrib[2], contrib[3], contrib[5]))
-    st, month = key[0], int(key[2])
+    pdf = pdf.sort_values(["version_ts", "version_hash"], kind="mergesort").drop_duplicates(["district", "commodity"], keep="last")
+    stored = json.loads(state.get[0]) if state.exists else {}
+    d_alloc, d_off = Decimal(0), Decimal(0)
+    d_na = d_no = d_rows = d_valid = 0
+    changed = False
+    for row in pdf.itertuples(index=False):
+        grain = f"{row.district}\x1f{row.commodity}"
+        version = [int(row.version_ts), int(row.version_hash)]
+        old = stored.get(grain)
+        if old is not None and old[:2] >= version:
+            continue
+        if old is not None:
+            d_alloc -= Decimal(old[2])
+            d_off -= Decimal(old[3])
+            d_na -= old[4]
+            d_no -= old[5]
+            d_rows -= 1
+            d_valid -= old[4] & old[5]
+        a_ok, o_ok = int(bool(row.allocation_ok)), int(bool(row.offtake_ok))
+        alloc = Decimal(row.allocation) if a_ok else Decimal(0)
+        off = Decimal(row.offtake) if o_ok else Decimal(0)
+        d_alloc += alloc
+        d_off += off
+        d_na += a_ok
+        d_no += o_ok
+        d_rows += 1
+        d_valid += a_ok & o_ok
+        stored[grain] = version + [str(alloc), str(off), a_ok, o_ok]
+        changed = True
+    if not changed:
+        return
+    state.update((json.dumps(stored),))
     yield pd.DataFrame(
-        {
-            "state": [st] * len(rows),
-            "month": [month] * len(rows),
-            "allocation": [r[0] for r in rows],
-            "offtake": [r[1] for r in rows],
-            "n_allocation": [r[2] for r in rows],
-            "n_offtake": [r[3] for r in rows],
-            "rows": [r[4] for r in rows],
-            "valid_rows": [r[5] for r in rows],
-        }
+        [[key[0], int(key[1]), d_alloc, d_off, d_na, d_no, d_rows, d_valid]], columns=OUTPUT_COLUMNS
     )

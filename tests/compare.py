@@ -62,3 +62,10 @@ def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str, close:
                 bad.append((g, w))
                 break
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
+
+
+def assert_same_frames(got_df, want_df) -> None:
+    """Two Spark DataFrames hold the same rows (NaN equal to NaN)."""
+    got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in want_df.collect()), key=_key)
+    assert got == want
