@@ -26,10 +26,12 @@ from granary.session import cut_lineage
 from granary.sources.schemas import ANOMALY_FEATURES
 
 # Largest slice of scores gathered on the driver to finish an exact search.
-EXACT_SLICE_ROWS = 100_000
+EXACT_SLICE_ROWS = 1_000_000
 
 
-def kth_smallest(df: DataFrame, column: str, k: int, slice_rows: int = EXACT_SLICE_ROWS) -> float | None:
+def kth_smallest(
+    df: DataFrame, column: str, k: int, slice_rows: int = EXACT_SLICE_ROWS, count: int | None = None
+) -> float | None:
     """The k-th smallest (1-based) non-null value of ``column``, exactly.
 
     Narrow an interval [lo, hi] around the answer with approximate percentiles of
@@ -43,6 +45,7 @@ def kth_smallest(df: DataFrame, column: str, k: int, slice_rows: int = EXACT_SLI
     lo, lo_incl, hi = None, True, None
     below = 0  # rows strictly below the interval
     accuracy = 10_000
+    known = count
     for _ in range(64):
         cond = F.lit(True)
         if lo is not None:
@@ -50,7 +53,8 @@ def kth_smallest(df: DataFrame, column: str, k: int, slice_rows: int = EXACT_SLI
         if hi is not None:
             cond = cond & (v <= hi)
         inside = values.filter(cond)
-        n_in = inside.count()
+        n_in = known if known is not None else inside.count()
+        known = None
         need = k - below
         if n_in == 0 or need < 1 or need > n_in:
             return None
@@ -86,7 +90,7 @@ def rank_threshold(df: DataFrame, column: str, q: float = 0.95) -> tuple[float |
         return None, 0
     num = round(q * 1_000_000)
     k = max(1, -(-num * n // 1_000_000))
-    return kth_smallest(df, column, k), n
+    return kth_smallest(df, column, k, count=n), n
 
 
 def approx_threshold(df: DataFrame, column: str, q: float = 0.95, rel_error: float = 0.01) -> float | None:

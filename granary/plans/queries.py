@@ -41,7 +41,8 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, folder: str) -> DataFrame:
-    return _reference_scores(_clean(spark, folder))
+    # The clean rows feed three aggregates and the scores; materialise them once.
+    return _reference_scores(cut_lineage(_clean(spark, folder)))
 
 
 def _harmonised(spark: SparkSession, folder: str, with_flags: bool = False) -> DataFrame:
@@ -397,7 +398,7 @@ def reference_scores(spark: SparkSession, folder: str) -> DataFrame:
 def approx_score_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 0.95 quantile (rank error 1%) of the reference scores, and the
     number of rows strictly above it."""
-    scored = commodity_mean_scores(_clean(spark, folder))
+    scored = commodity_mean_scores(cut_lineage(_clean(spark, folder)))
     t = approx_threshold(scored, "score", 0.95, 0.01)
     above = F.count_if(F.col("score") > F.lit(t)) if t is not None else F.lit(0).cast("long")
     return scored.agg(F.lit(t).cast("double").alias("threshold"), above.alias("flagged"))

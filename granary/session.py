@@ -38,10 +38,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in reliable storage so later stages survive lost executors.
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
     Used after expensive shuffles whose result feeds several actions (for example
-    scores that feed both a quantile search and a report).
+    clean rows that feed a scale fit, centres and scores).  Unlike an RDD
+    checkpoint, the written table keeps column pruning and size statistics for
+    later scans, and it survives lost executors.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/granary/materialised/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
