@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from granary.functions.calendar import calendar_year, delay_days
 from granary.functions.numeric import exact_sum, finite, round_half_even, safe_ratio
-from granary.functions.text import name_key, strip_ws
+from granary.functions.text import name_key
 from granary.operators.panel import trim_state
 from granary.sources.schemas import GRAIN, PANEL_COLUMNS
 

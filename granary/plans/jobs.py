@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from granary.functions.vectors import distance_to_assigned
 from granary.operators import clustering, dashboard, forecasting
 from granary.operators.expansion import build_panel
-from granary.operators.panel import clean_panel, quarantined_rows, upsert_current, current_panel
+from granary.operators.panel import current_panel, quarantined_rows, upsert_current
 from granary.operators.quality import validate_feed
 from granary.operators.sampling import bernoulli_sample
 from granary.operators.scoring import approx_threshold, flag
@@ -148,8 +148,7 @@ def compare_forecasters(sample: DataFrame, cutoff: int = 80, seed: int = 42):
         raise ValueError(f"no test rows with month > {cutoff}")
     rows, fitted = [], {}
     for name, make in FORECASTERS.items():
-        make_kwargs = {"seed": seed}
-        model = forecasting.fit_forecaster(train, make(**make_kwargs))
+        model = forecasting.fit_forecaster(train, make(seed=seed))
         r = forecasting.rmse_of(forecasting.predict(model, test)).first()
         rows.append((name, float(r["rmse"]) if r["rmse"] is not None else float("nan"), int(r["rows"])))
         fitted[name] = model

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.functions.vectors import squared_distance
 from granary.operators import clustering, dashboard, expansion, forecasting, quality, regions, reports
 from granary.operators.features import fit_scale, scale_factor_table, scaled_columns
 from granary.operators.panel import (
@@ -22,7 +21,7 @@ from granary.operators.sampling import bernoulli_sample, sample_rows
 from granary.operators.scoring import approx_threshold, commodity_mean_scores, reference_scores as _reference_scores
 from granary.plans import jobs
 from granary.session import cut_lineage, run_folder
-from granary.sources.schemas import ANOMALY_FEATURES, COMMODITIES, GRAIN
+from granary.sources.schemas import COMMODITIES, GRAIN
 from granary.sources.tables import Tables
 
 KEY = list(GRAIN)
