@@ -36,8 +36,16 @@ def scale_factor_table(clean: DataFrame, features: Sequence[str] = ANOMALY_FEATU
 
 def fit_scale(clean: DataFrame, features: Sequence[str] = ANOMALY_FEATURES) -> list[float]:
     """The per-feature sample standard deviations, 0.0 where undefined."""
-    row = clean.agg(*[F.stddev_samp(F.col(c).cast("double")).alias(c) for c in features]).first()
-    return [float(row[c]) if row[c] is not None else 0.0 for c in features]
+    return fit_scale_and_count(clean, features)[0]
+
+
+def fit_scale_and_count(clean: DataFrame, features: Sequence[str] = ANOMALY_FEATURES) -> tuple[list[float], int]:
+    """Per-feature sample standard deviations (0.0 where undefined) and the row
+    count, from one aggregate."""
+    row = clean.agg(
+        *[F.stddev_samp(F.col(c).cast("double")).alias(c) for c in features], F.count(F.lit(1)).alias("_rows")
+    ).first()
+    return [float(row[c]) if row[c] is not None else 0.0 for c in features], int(row["_rows"])
 
 
 def scaled_columns(stddevs: Sequence[float], features: Sequence[str] = ANOMALY_FEATURES) -> list[Column]:

@@ -26,38 +26,34 @@ _FLOATING = (T.DoubleType, T.FloatType)
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, NaNs, infinities, zeros and distinct non-null values.
 
-    One scan computes every count in a single aggregate (Spark expands the
-    distinct counts and de-duplicates them map-side); the one result row is turned
-    into one row per column with ``inline``, on the executors.
+    Each column is profiled from its own per-value counts (``groupBy(value)``,
+    combined map-side), so each branch scans a single column of the table and
+    shuffles at most one row per distinct value per task; the branches are
+    unioned into one job.  Grouping treats all NaNs as one value.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    specs = []
-    for i, field in enumerate(df.schema.fields):
-        c = F.col(f"`{field.name}`")
+    zero = F.lit(0).cast("long")
+    branches = []
+    for field in df.schema.fields:
+        v = F.col("v")
+        n = F.col("n")
         is_float = isinstance(field.dataType, _FLOATING)
         is_num = isinstance(field.dataType, _NUMERIC)
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        aggs.append((F.count_if(F.isnan(c)) if is_float else F.lit(0).cast("long")).alias(f"a{i}"))
-        aggs.append((F.count_if(F.abs(c) == F.lit(float("inf"))) if is_float else F.lit(0).cast("long")).alias(f"f{i}"))
-        aggs.append((F.count_if(c == 0) if is_num else F.lit(0).cast("long")).alias(f"z{i}"))
-        aggs.append(F.count_distinct(c).alias(f"d{i}"))
-        specs.append((i, field.name))
-    row = df.agg(*aggs)
-    structs = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("column"),
-                F.col("_rows").alias("rows"),
-                F.col(f"n{i}").alias("nulls"),
-                F.col(f"a{i}").alias("nans"),
-                F.col(f"f{i}").alias("infinites"),
-                F.col(f"z{i}").alias("zeros"),
-                F.col(f"d{i}").alias("distinct"),
+        per_value = df.groupBy(F.col(f"`{field.name}`").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        branches.append(
+            per_value.agg(
+                F.lit(field.name).alias("column"),
+                F.coalesce(F.sum(n), zero).alias("rows"),
+                F.coalesce(F.sum(F.when(v.isNull(), n)), zero).alias("nulls"),
+                (F.coalesce(F.sum(F.when(F.isnan(v), n)), zero) if is_float else zero).alias("nans"),
+                (F.coalesce(F.sum(F.when(F.abs(v) == F.lit(float("inf")), n)), zero) if is_float else zero).alias("infinites"),
+                (F.coalesce(F.sum(F.when(v == 0, n)), zero) if is_num else zero).alias("zeros"),
+                F.count(v).alias("distinct"),
             )
-            for i, name in specs
-        ]
-    )
-    return row.select(F.inline(structs))
+        )
+    out = branches[0]
+    for b in branches[1:]:
+        out = out.unionByName(b)
+    return out
 
 
 def repeat_report(feed: DataFrame, grain: Sequence[str] = GRAIN) -> DataFrame:

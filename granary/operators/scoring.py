@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.vectors import squared_distance_cols
-from granary.operators.features import fit_scale, scaled_columns
+from granary.operators.features import fit_scale_and_count, scaled_columns
 from granary.operators.joins import small_side
 from granary.session import cut_lineage
 from granary.sources.schemas import ANOMALY_FEATURES
@@ -115,29 +115,39 @@ def commodity_mean_scores(
     clean: DataFrame,
     features: Sequence[str] = ANOMALY_FEATURES,
     label: str = "commodity",
-    materialise: bool = True,
+    materialise: bool = False,
 ) -> DataFrame:
     """Every clean row with ``score``: the Euclidean distance from its scaled
     features to the mean scaled features of the rows sharing its ``label``.
 
     Plan: one aggregate fits the scale; a second gives the per-label centres,
-    which are size-checked and broadcast; scores are then a narrow projection.
-    With ``materialise`` the scored rows are checkpointed, since thresholds and
-    reports read them several times.
+    which are size-checked and broadcast; scores are then a narrow projection
+    that is cheap to recompute from the (materialised) clean rows.
     """
-    stddevs = fit_scale(clean, features)
+    return _scored(clean, features, label, materialise)[0]
+
+
+def _scored(clean: DataFrame, features: Sequence[str], label: str, materialise: bool) -> tuple[DataFrame, int]:
+    stddevs, n = fit_scale_and_count(clean, features)
     dims = len(features)
     scaled = clean.select("*", *[x.alias(f"x{i}") for i, x in enumerate(scaled_columns(stddevs, features))])
     centres = small_side(commodity_centres(scaled, dims, label))
     joined = scaled.join(centres, on=label, how="inner")
     score = F.sqrt(squared_distance_cols([F.col(f"x{i}") for i in range(dims)], [F.col(f"c{i}") for i in range(dims)]))
     scored = joined.select(*clean.columns, score.alias("score"))
-    return cut_lineage(scored) if materialise else scored
+    return (cut_lineage(scored) if materialise else scored), n
 
 
 def reference_scores(clean: DataFrame, q: float = 0.95, features: Sequence[str] = ANOMALY_FEATURES) -> DataFrame:
     """Commodity-mean scores with ``is_anomaly`` = score above the exact rank
-    threshold t (the smallest score with at least q of the rows at or below it)."""
-    scored = commodity_mean_scores(clean, features)
-    t, _ = rank_threshold(scored, "score", q)
-    return flag(scored, "score", t)
+    threshold t (the smallest score with at least q of the rows at or below it).
+
+    ``clean`` should be materialised (see :func:`granary.session.cut_lineage`):
+    the threshold search scans the scores a few times.
+    """
+    scored, n = _scored(clean, features, "commodity", False)
+    if n == 0:
+        return flag(scored, "score", None)
+    num = round(q * 1_000_000)
+    k = max(1, -(-num * n // 1_000_000))
+    return flag(scored, "score", kth_smallest(scored, "score", k, count=n))
