@@ -557,3 +557,20 @@ def stream_score_panel(spark: SparkSession, folder: str) -> DataFrame:
     trained = jobs.train_models(cut_lineage(_clean(spark, folder)), out + "/train")
     _run(S.start_score(_feed(spark, folder), out + "/train/models", out + "/scores", out + "/checkpoint"))
     return S.read_scores(spark, out + "/scores", trained.threshold)
+
+
+# ------------------------------------------------------------ detector evaluation
+
+def model_flag_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the model-based flag (as in score_panel) catches each planted
+    anomaly type: per fraud_type, clean rows, flagged rows and the flagged share."""
+    from granary.operators.scoring import flag
+
+    out = run_folder(spark, "model_flag_agreement")
+    clean = cut_lineage(_clean(spark, folder))
+    trained = jobs.train_models(clean, out)
+    scored = cut_lineage(
+        jobs.score_rows(clean, trained.clusterer, trained.forecaster).select(*KEY, "fraud_type", "anomaly_score")
+    )
+    flagged = flag(scored, "anomaly_score", approx_threshold(scored, "anomaly_score", 0.95, 0.01))
+    return dashboard.flag_label_agreement(flagged)

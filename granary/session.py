@@ -7,21 +7,29 @@ code works on a laptop (tests set the setting) and on a cluster (the cluster set
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises if it is unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When the setting is missing in local mode (a laptop or a test run), a private
+    temporary folder is registered as the checkpoint folder instead; on a cluster
+    a missing setting is an error, because executors need a shared location.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; granary writes its tables and "
-            "checkpoints under that shared folder"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; granary writes its tables and "
+                "checkpoints under that shared folder"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="granary-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

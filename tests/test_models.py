@@ -68,3 +68,11 @@ def test_score_panel_laws(spark, folder, clean_count):
     ).first()
     assert r.n == clean_count and 0 <= r.lo and r.hi <= 5 and r.smin >= 0
     assert 0.03 <= r.share <= 0.07
+
+
+def test_model_flag_agreement_covers_every_clean_row(spark, folder, clean_count):
+    rows = Q.model_flag_agreement(spark, folder).collect()
+    assert sum(r.rows for r in rows) == clean_count
+    flagged = sum(r.flagged for r in rows)
+    assert 0.03 * clean_count <= flagged <= 0.07 * clean_count
+    assert all(0.0 <= r.flagged_share <= 1.0 for r in rows)
