@@ -2,10 +2,11 @@
 
 Kept free of package imports so it can be shipped to workers by value.
 
-The key is (state, month, bucket), where bucket is a hash bucket of (district,
+The key is (state, bucket), where bucket is a hash bucket of (district, month,
 commodity); the state holds, for every grain of the key, the version currently
 counted and its contribution.  One call handles all of a key's rows in a
-micro-batch, so the Python overhead is per key, not per grain.
+micro-batch and emits the net change per month, so the Python overhead is per
+key, not per grain, and a state with many rows is spread over its buckets.
 """
 
 from __future__ import annotations
@@ -22,40 +23,46 @@ OUTPUT_COLUMNS = ["state", "month", "allocation", "offtake", "n_allocation", "n_
 
 def state_month_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Retract the contribution of every grain version that a later landing
-    replaces, add the new one, and emit the net change for the key."""
+    replaces, add the new one, and emit the net change per month of the key."""
     pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["version_ts", "version_hash"], kind="mergesort").drop_duplicates(["district", "commodity"], keep="last")
+    cols = {c: pdf[c].tolist() for c in (
+        "district", "month", "commodity", "version_ts", "version_hash",
+        "allocation", "offtake", "allocation_ok", "offtake_ok",
+    )}
+    # Latest landing per grain within this batch.
+    latest: dict[str, int] = {}
+    for i in range(len(pdf)):
+        grain = f"{cols['district'][i]}\x1f{cols['month'][i]}\x1f{cols['commodity'][i]}"
+        j = latest.get(grain)
+        if j is None or (cols["version_ts"][i], cols["version_hash"][i]) > (cols["version_ts"][j], cols["version_hash"][j]):
+            latest[grain] = i
     stored = json.loads(state.get[0]) if state.exists else {}
-    d_alloc, d_off = Decimal(0), Decimal(0)
-    d_na = d_no = d_rows = d_valid = 0
-    changed = False
-    for row in pdf.itertuples(index=False):
-        grain = f"{row.district}\x1f{row.commodity}"
-        version = [int(row.version_ts), int(row.version_hash)]
+    deltas: dict[int, list] = {}
+    for grain, i in latest.items():
+        version = [int(cols["version_ts"][i]), int(cols["version_hash"][i])]
         old = stored.get(grain)
         if old is not None and old[:2] >= version:
             continue
+        month = int(cols["month"][i])
+        d = deltas.setdefault(month, [Decimal(0), Decimal(0), 0, 0, 0, 0])
         if old is not None:
-            d_alloc -= Decimal(old[2])
-            d_off -= Decimal(old[3])
-            d_na -= old[4]
-            d_no -= old[5]
-            d_rows -= 1
-            d_valid -= old[4] & old[5]
-        a_ok, o_ok = int(bool(row.allocation_ok)), int(bool(row.offtake_ok))
-        alloc = Decimal(row.allocation) if a_ok else Decimal(0)
-        off = Decimal(row.offtake) if o_ok else Decimal(0)
-        d_alloc += alloc
-        d_off += off
-        d_na += a_ok
-        d_no += o_ok
-        d_rows += 1
-        d_valid += a_ok & o_ok
+            d[0] -= Decimal(old[2])
+            d[1] -= Decimal(old[3])
+            d[2] -= old[4]
+            d[3] -= old[5]
+            d[4] -= 1
+            d[5] -= old[4] & old[5]
+        a_ok, o_ok = int(bool(cols["allocation_ok"][i])), int(bool(cols["offtake_ok"][i]))
+        alloc = Decimal(cols["allocation"][i]) if a_ok else Decimal(0)
+        off = Decimal(cols["offtake"][i]) if o_ok else Decimal(0)
+        d[0] += alloc
+        d[1] += off
+        d[2] += a_ok
+        d[3] += o_ok
+        d[4] += 1
+        d[5] += a_ok & o_ok
         stored[grain] = version + [str(alloc), str(off), a_ok, o_ok]
-        changed = True
-    if not changed:
+    if not deltas:
         return
     state.update((json.dumps(stored),))
-    yield pd.DataFrame(
-        [[key[0], int(key[1]), d_alloc, d_off, d_na, d_no, d_rows, d_valid]], columns=OUTPUT_COLUMNS
-    )
+    yield pd.DataFrame([[key[0], m, *d] for m, d in deltas.items()], columns=OUTPUT_COLUMNS)
