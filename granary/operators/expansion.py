@@ -116,18 +116,19 @@ def build_panel(
 
     allocation = |base_alloc * N(1, 0.08) * (1 + 0.1 sin(2 pi m / 12))|; a row is
     planted with probability ``rate`` and given one of three anomaly types evenly;
-    otherwise offtake = allocation * efficiency * N(1, 0.05).  Offtake comes from the
-    unrounded allocation and is floored at 0.  Draws are keyed on (state, source
-    year, district index, month, commodity).
+    otherwise offtake = allocation * (offtake total / allocation total) * N(1, 0.05).
+    Offtake comes from the unrounded allocation and is floored at 0.  Draws are
+    keyed on (state, source year, district index, month, commodity).
     """
-    base = disaggregate_totals(totals, districts).withColumnRenamed("hh_count", "hh_count_")
+    with_ratio = totals.withColumn("_ratio", F.col("offtake") / F.col("allocation"))
+    base = disaggregate_totals(with_ratio, districts, keep=["_ratio"]).withColumnRenamed("hh_count", "hh_count_")
     grid = expand_grid(base, districts, months, commodities, partitions)
     keys = [F.col("state"), F.col("source_year"), F.col("district_index"), F.col("month"), F.col("commodity")]
     m = F.col("month")
     seasonal = F.lit(1.0) + F.lit(0.1) * F.sin(F.lit(2.0 * math.pi) * m / F.lit(12.0))
     alloc = F.abs(F.col("base_alloc") * keyed_normal(1.0, 0.08, seed, "allocation", *keys) * seasonal)
     kind = F.col("fraud_type")
-    normal_off = F.col("_alloc") * F.col("efficiency") * keyed_normal(1.0, 0.05, seed, "offtake", *keys)
+    normal_off = F.col("_alloc") * F.col("_ratio") * keyed_normal(1.0, 0.05, seed, "offtake", *keys)
     off = F.coalesce(_planted_offtake(kind, F.col("_alloc"), m, seed, keys), normal_off)
     staged = grid.withColumn("_alloc", alloc).withColumn("fraud_type", _anomaly_kind(rate, seed, keys))
     panel = staged.select(

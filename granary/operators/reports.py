@@ -299,8 +299,11 @@ def report_disagreements(report_a: DataFrame, report_b: DataFrame, years: Sequen
     return out.filter(F.col("rel_diff") > tolerance).select("state", "year", "measure", "value_a", "value_b", "rel_diff")
 
 
-def disaggregate_totals(totals: DataFrame, districts: int = 200, periods: int = 12) -> DataFrame:
-    """Per-district, per-period base amounts, offtake efficiency and households."""
+def disaggregate_totals(
+    totals: DataFrame, districts: int = 200, periods: int = 12, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Per-district, per-period base amounts, offtake efficiency and households
+    (plus any ``keep`` columns carried through)."""
     base_alloc = F.col("allocation") / F.lit(float(districts)) / F.lit(float(periods))
     base_off = F.col("offtake") / F.lit(float(districts)) / F.lit(float(periods))
     hh = F.col("hh_total") / F.lit(float(districts))
@@ -312,4 +315,5 @@ def disaggregate_totals(totals: DataFrame, districts: int = 200, periods: int =
         (base_off / (base_alloc + F.lit(1e-6))).alias("efficiency"),
         hh.alias("hh"),
         F.floor(hh).cast("long").alias("hh_count"),
+        *keep,
     )

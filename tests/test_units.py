@@ -205,3 +205,31 @@ def test_panel_build_does_not_depend_on_partitioning(spark):
     b = expansion.build_panel(totals, districts=3, months=4, partitions=5)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert a.count() == 3 * 4 * 6
+
+
+def test_panel_build_statistics(spark):
+    totals = spark.createDataFrame(
+        [("Alpha", 2019, 24000.0, 21600.0, 100000.0), ("Beta", 2019, 12000.0, 12600.0, 50000.0)],
+        "state string, year int, allocation double, offtake double, hh_total double",
+    )
+    panel = expansion.build_panel(totals, districts=25, months=24)
+    n = panel.count()
+    assert n == 2 * 25 * 24 * 6
+    r = panel.agg(
+        F.avg("is_fraud").alias("planted"),
+        F.min("price_index").alias("p_lo"), F.max("price_index").alias("p_hi"),
+        F.min("rainfall").alias("r_lo"), F.max("rainfall").alias("r_hi"),
+        F.min("offtake").alias("o_lo"), F.min("allocation").alias("a_lo"),
+        F.min("hh_count").alias("hh_lo"), F.max("hh_count").alias("hh_hi"),
+    ).first()
+    sd = math.sqrt(0.07 * 0.93 / n)
+    assert abs(r.planted - 0.07) < 4 * sd
+    assert 80 <= r.p_lo and r.p_hi <= 120 and 0 <= r.r_lo and r.r_hi <= 300
+    assert r.o_lo >= 0 and r.a_lo > 0 and (r.hh_lo, r.hh_hi) == (2000, 4000)
+    kinds = {x.fraud_type: x["count"] for x in panel.filter("is_fraud = 1").groupBy("fraud_type").count().collect()}
+    assert set(kinds) == {"over_withdrawal", "diversion", "ghost"}
+    ratios = {
+        x.state: x.ratio
+        for x in panel.filter("fraud_type = 'none'").groupBy("state").agg((F.sum("offtake") / F.sum("allocation")).alias("ratio")).collect()
+    }
+    assert abs(ratios["Alpha"] - 0.9) < 0.01 and abs(ratios["Beta"] - 1.05) < 0.01
