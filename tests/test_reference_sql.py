@@ -33,3 +33,16 @@ def con(folder):
 def test_query_matches_reference_sql(spark, folder, con, name):
     df = getattr(Q, name)(spark, folder)
     assert_same_rows(df, con, reference_sql.all_sql()[name])
+
+
+def test_grid_matches_reference_sql(spark, data_root, tmp_path):
+    """The grid is millions of rows, so it is compared inside DuckDB, both ways."""
+    folder = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "grid")
+    Q.expand_totals_grid(spark, folder).write.parquet(out)
+    con = duck(folder)
+    con.execute(f"CREATE VIEW got AS SELECT * FROM read_parquet('{out}/*.parquet')")
+    con.execute(f"CREATE TEMP TABLE want AS {reference_sql.EXPAND_TOTALS_GRID}")
+    assert con.execute("SELECT count(*) FROM got").fetchone() == con.execute("SELECT count(*) FROM want").fetchone()
+    assert con.execute("SELECT count(*) FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM want)").fetchone() == (0,)
+    assert con.execute("SELECT count(*) FROM (SELECT * FROM want EXCEPT ALL SELECT * FROM got)").fetchone() == (0,)
