@@ -47,3 +47,15 @@ def test_csv_export_round_trips(spark, tmp_path):
     assert [tuple(r) for r in back.collect()] == [row]
     again = export_csv(df, out, CLEAN_SCHEMA)
     assert again.count() == 1
+
+
+def test_landing_copy_replaces_previous(spark, tmp_path):
+    from granary.sources.sinks import copy_table
+
+    row = ("S", "S_D01", 2019, 1, "Rice", 1.5, 1.25, 250, "none", 0, 99.0, 1.0, 5.0, 0.5, 10.0, 90.0, 5.0, 0)
+    src = os.path.join(str(tmp_path), "csv")
+    export_csv(spark.createDataFrame([row, row], CLEAN_SCHEMA), src, CLEAN_SCHEMA)
+    dst = os.path.join(str(tmp_path), "landed")
+    assert copy_table(spark, src, dst, CLEAN_SCHEMA).count() == 2
+    export_csv(spark.createDataFrame([row], CLEAN_SCHEMA), src, CLEAN_SCHEMA)
+    assert [tuple(r) for r in copy_table(spark, src, dst, CLEAN_SCHEMA).collect()] == [row]
