@@ -1,18 +1,19 @@
 """Report tables over scored rows: headline figures, rankings and roll-ups.
 
-Every table is computed over all scored rows (no sampling).  Rankings over
-per-state or per-district results number an already-aggregated table; top-k
-lists use ``orderBy().limit()``, which Spark runs as a per-partition top-k and a
-merge rather than a global sort.
+Every table is computed over all scored rows (no sampling).  Rankings number an
+already-aggregated table (one task when it is small, range partitions with
+offsets when not); top-k lists use ``orderBy().limit()``, which Spark runs as a
+per-partition top-k and a merge rather than a global sort.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.numeric import round_half_even
 from granary.operators.joins import small_side
+from granary.operators.ranking import number_rows
 from granary.operators.regions import apply_aliases, region_names
 
 ALL_STATES = "All"
@@ -43,14 +44,14 @@ def risk_kpis_by_state(scores: DataFrame) -> DataFrame:
 
 
 def _ranked(df: DataFrame, *order) -> DataFrame:
-    """Number the rows of a small aggregated table in ``order`` (1-based)."""
-    return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    """Number the rows of an aggregated table in ``order`` (1-based)."""
+    return number_rows(df, [F.col(o) if isinstance(o, str) else o for o in order], "rank")
 
 
 def state_list(clean: DataFrame) -> DataFrame:
     """Distinct non-null states with their 1-based position in code-point order."""
     states = clean.select("state").filter(F.col("state").isNotNull()).distinct()
-    return states.withColumn("position", F.row_number().over(Window.orderBy("state")))
+    return number_rows(states, [F.col("state")], "position")
 
 
 def anomalies_by_state(scores: DataFrame, state: str | None = ALL_STATES) -> DataFrame:

@@ -233,3 +233,13 @@ def test_panel_build_statistics(spark):
         for x in panel.filter("fraud_type = 'none'").groupBy("state").agg((F.sum("offtake") / F.sum("allocation")).alias("ratio")).collect()
     }
     assert abs(ratios["Alpha"] - 0.9) < 0.01 and abs(ratios["Beta"] - 1.05) < 0.01
+
+
+def test_row_numbers_match_in_both_modes(spark):
+    from granary.operators.ranking import number_rows
+
+    df = spark.range(3000).select((F.col("id") * 7919 % 3001).alias("k"), (F.col("id") % 5).alias("g"))
+    order = [F.col("g").desc(), F.col("k")]
+    small = {(r.k, r.rank) for r in number_rows(df, order).collect()}
+    large = {(r.k, r.rank) for r in number_rows(df.repartition(6), order, single_task_rows=10).collect()}
+    assert small == large and {r for _, r in small} == set(range(1, 3001))
