@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from granary.functions.vectors import nearest_centre
 from granary.operators.features import anomaly_preprocessor
 
-MAX_LABELS = 10_000
+# Labels handled by the silhouette; each adds one unrolled mean-distance term per row.
+MAX_LABELS = 100
 
 
 def kmeans(k: int = 6, max_iter: int = 8, seed: int = 42) -> KMeans:
