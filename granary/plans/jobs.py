@@ -18,14 +18,14 @@ from pyspark.sql import types as T
 from granary.functions.vectors import distance_to_assigned
 from granary.operators import clustering, dashboard, forecasting
 from granary.operators.expansion import build_panel
-from granary.operators.panel import current_panel, quarantined_rows, upsert_current
+from granary.operators.panel import latest_per_grain, quarantined_rows, trim_state
 from granary.operators.quality import validate_feed
 from granary.operators.sampling import bernoulli_sample
 from granary.operators.scoring import approx_threshold, flag
 from granary.session import cut_lineage
 from granary.sources.schemas import CLEAN_SCHEMA, PANEL_COLUMNS, PANEL_SCHEMA
 from granary.sources.sinks import export_csv, write_parquet
-from granary.sources.versioned import read_latest, write_next
+from granary.sources.versioned import read_months, write_months
 
 
 # ---------------------------------------------------------------- landing
@@ -59,14 +59,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def upsert_current_table(batch: DataFrame, table: str) -> DataFrame:
     """Merge landed rows into the current-panel table at ``table`` by grain.
 
-    The merge (latest landing per grain) is idempotent, so re-running with the same
-    rows leaves the content unchanged.  Each run writes a new snapshot.
+    Only the periods (12 running months) holding the batch's months are read and
+    rewritten (a grain's month never changes, so the merge is local to a period);
+    other periods stay as they are.
+    The merge keeps the latest landing per grain, so re-running with the same rows
+    leaves the content unchanged.  Returns the whole table as it now stands.
     """
     spark = batch.sparkSession
-    previous = read_latest(spark, table, PANEL_SCHEMA)
-    merged = current_panel(batch) if previous is None else upsert_current(previous, batch)
-    written = write_next(merged.select(*PANEL_COLUMNS), table)
-    return spark.read.schema(PANEL_SCHEMA).parquet(written)
+    trimmed = trim_state(batch.select(*PANEL_COLUMNS))
+    months = {r["month"] for r in trimmed.select("month").distinct().collect()}
+    previous = read_months(spark, table, PANEL_SCHEMA, months)
+    merged = latest_per_grain(previous.unionByName(trimmed))
+    write_months(merged.select(*PANEL_COLUMNS), table)
+    return read_months(spark, table, PANEL_SCHEMA)
+
+
+def read_current_table(spark: SparkSession, table: str) -> DataFrame:
+    return read_months(spark, table, PANEL_SCHEMA)
 
 
 def write_quarantine(current: DataFrame, path: str) -> DataFrame:
