@@ -59,16 +59,17 @@ def column_profile(df: DataFrame) -> DataFrame:
 def repeat_report(feed: DataFrame, grain: Sequence[str] = GRAIN) -> DataFrame:
     """Per state: rows, grains, exact repeated rows and grains re-sent in another version.
 
-    One shuffle on the grain: within each grain Spark counts all rows and the
-    distinct full rows (a single distinct aggregate is planned as a two-level
-    aggregation sharing the grain partitioning); a second, small aggregation rolls
-    grains up to states.
+    First the distinct full rows are counted (shuffled by the whole row, so even a
+    grain re-sent in very many versions spreads over the reducers, and copies
+    collapse map-side); then versions are counted per grain and grains per state,
+    both with map-side partial aggregation, so no hot grain or state lands whole
+    on one task.
     """
     trimmed = trim_state(feed)
-    others = [c for c in trimmed.columns if c not in grain]
-    per_grain = trimmed.groupBy(*grain).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*others)).alias("versions"),
+    per_row = trimmed.groupBy(*trimmed.columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_grain = per_row.groupBy(*grain).agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("versions"),
     )
     return per_grain.groupBy("state").agg(
         F.sum("rows").alias("rows"),
