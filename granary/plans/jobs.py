@@ -25,7 +25,7 @@ from granary.operators.scoring import approx_threshold, flag
 from granary.session import cut_lineage
 from granary.sources.schemas import CLEAN_SCHEMA, PANEL_COLUMNS, PANEL_SCHEMA
 from granary.sources.sinks import export_csv, write_parquet
-from granary.sources.versioned import read_months, write_months
+from granary.sources.versioned import committed_versions, read_months, write_months
 
 
 # ---------------------------------------------------------------- landing
@@ -67,9 +67,12 @@ def upsert_current_table(batch: DataFrame, table: str) -> DataFrame:
     """
     spark = batch.sparkSession
     trimmed = trim_state(batch.select(*PANEL_COLUMNS))
-    months = {r["month"] for r in trimmed.select("month").distinct().collect()}
-    previous = read_months(spark, table, PANEL_SCHEMA, months)
-    merged = latest_per_grain(previous.unionByName(trimmed))
+    if committed_versions(spark, table):
+        # Months of a batch: at most the month domain, gathered to pick periods to read.
+        months = {r["month"] for r in trimmed.select("month").distinct().collect()}
+        merged = latest_per_grain(read_months(spark, table, PANEL_SCHEMA, months).unionByName(trimmed))
+    else:
+        merged = latest_per_grain(trimmed)
     write_months(merged.select(*PANEL_COLUMNS), table)
     return read_months(spark, table, PANEL_SCHEMA)
 
