@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +10,15 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Return ``df`` marked for broadcast if it has at most ``max_rows`` rows.
+    """Return ``df`` ready for a broadcast join if it has at most ``max_rows`` rows.
 
-    The side is persisted (memory and disk) and counted up to ``max_rows + 1``
-    rows; above the bound it is returned unmarked, so the planner falls back to a
-    shuffle join and nothing unbounded is broadcast.
+    The side is fetched once, up to ``max_rows + 1`` rows, as Arrow batches (what a
+    broadcast would gather anyway); when it fits, the fetched rows become a local
+    relation marked for broadcast, so the side is computed once and its exact size
+    is known to the planner.  Above the bound ``df`` is returned unmarked and the
+    planner shuffles both sides instead, so nothing unbounded is broadcast.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.limit(max_rows + 1).count()
-    return F.broadcast(cached) if n <= max_rows else cached
+    head = df.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(head, schema=df.schema))

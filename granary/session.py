@@ -7,6 +7,7 @@ code works on a laptop (tests set the setting) and on a cluster (the cluster set
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
@@ -45,15 +46,34 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/granary/{job}/{uuid.uuid4().hex}"
 
 
+# Intermediate tables written by this process; removed when the process exits.
+_MATERIALISED: list[tuple[SparkSession, str]] = []
+
+
+def _remove_materialised() -> None:
+    for spark, path in _MATERIALISED:
+        try:
+            jvm = spark.sparkContext._jvm
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        except Exception:
+            pass  # the session or file system is already gone; nothing more to do
+
+
+atexit.register(_remove_materialised)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
     Used after expensive shuffles whose result feeds several actions (for example
     clean rows that feed a scale fit, centres and scores).  Unlike an RDD
     checkpoint, the written table keeps column pruning and size statistics for
-    later scans, and it survives lost executors.
+    later scans, and it survives lost executors.  The table is removed when the
+    Python process exits.
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/granary/materialised/{uuid.uuid4().hex}"
+    _MATERIALISED.append((spark, path))
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
