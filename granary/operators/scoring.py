@@ -127,7 +127,54 @@ def commodity_mean_scores(
     return _scored(clean, features, label, materialise)[0]
 
 
+# Most labels whose centres are embedded in the plan as a literal map; beyond it
+# the centres are joined (size-checked broadcast or shuffle).
+LITERAL_CENTRES = 10_000
+
+
+def _label_moments(clean: DataFrame, features: Sequence[str], label: str):
+    """One aggregate: per label, row count, feature means and M2 (sum of squared
+    deviations).  Returns the rows if there are at most LITERAL_CENTRES labels."""
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, c in enumerate(features):
+        x = F.col(c).cast("double")
+        aggs += [F.avg(x).alias(f"m{i}"), (F.var_pop(x) * F.count(F.lit(1))).alias(f"q{i}")]
+    rows = clean.groupBy(F.col(label).alias("_label")).agg(*aggs).limit(LITERAL_CENTRES + 1).collect()
+    return rows if len(rows) <= LITERAL_CENTRES else None
+
+
 def _scored(clean: DataFrame, features: Sequence[str], label: str, materialise: bool) -> tuple[DataFrame, int]:
+    dims = len(features)
+    moments = _label_moments(clean, features, label)
+    if moments is None:
+        return _scored_by_join(clean, features, label, materialise)
+    n = sum(r["_n"] for r in moments)
+    stddevs = []
+    for i in range(dims):
+        if n < 2:
+            stddevs.append(0.0)
+            continue
+        mean = sum(r["_n"] * r[f"m{i}"] for r in moments) / n
+        m2 = sum(r[f"q{i}"] + r["_n"] * (r[f"m{i}"] - mean) ** 2 for r in moments)
+        stddevs.append(math.sqrt(m2 / (n - 1)))
+    xs = scaled_columns(stddevs, features)
+    centres = {
+        r["_label"]: [(r[f"m{i}"] / s) if s != 0.0 else 0.0 for i, s in enumerate(stddevs)]
+        for r in moments
+        if r["_label"] is not None
+    }
+    if not centres:
+        empty = clean.limit(0).withColumn("score", F.lit(None).cast("double"))
+        return empty, 0
+    lookup = F.create_map(*[v for k, c in centres.items() for v in (F.lit(k), F.array(*[F.lit(float(x)) for x in c]))])
+    centre = lookup[F.col(label)]
+    score = F.sqrt(squared_distance_cols(xs, [centre[i] for i in range(dims)]))
+    scored = clean.filter(F.col(label).isNotNull()).select(*clean.columns, score.alias("score"))
+    kept = n - sum(r["_n"] for r in moments if r["_label"] is None)
+    return (cut_lineage(scored) if materialise else scored), kept
+
+
+def _scored_by_join(clean: DataFrame, features: Sequence[str], label: str, materialise: bool) -> tuple[DataFrame, int]:
     stddevs, n = fit_scale_and_count(clean, features)
     dims = len(features)
     scaled = clean.select("*", *[x.alias(f"x{i}") for i, x in enumerate(scaled_columns(stddevs, features))])

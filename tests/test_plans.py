@@ -29,7 +29,8 @@ def test_current_panel_limits_groups_before_the_shuffle(tables):
 def test_scoring_stays_in_the_jvm(tables):
     scored = commodity_mean_scores(clean_panel(current_panel(tables.panel())), materialise=False)
     plan = _plan(scored)
-    assert "Python" not in plan and "BroadcastHashJoin" in plan
+    # Centres are a handful of vectors looked up from a literal map: no join, no Python.
+    assert "Python" not in plan and "Join" not in plan
 
 
 def test_top_k_is_not_a_global_sort(tables):
