@@ -76,3 +76,19 @@ def test_model_flag_agreement_covers_every_clean_row(spark, folder, clean_count)
     flagged = sum(r.flagged for r in rows)
     assert 0.03 * clean_count <= flagged <= 0.07 * clean_count
     assert all(0.0 <= r.flagged_share <= 1.0 for r in rows)
+
+
+def test_empty_test_split_fails_clearly(spark, folder):
+    from granary.plans import jobs
+
+    early = Q.clean_panel(spark, folder).filter("month <= 80")
+    with pytest.raises(ValueError, match="no test rows"):
+        jobs.compare_forecasters(early)
+
+
+def test_no_finite_score_fails_clearly():
+    from granary.operators.clustering import pick_best
+
+    with pytest.raises(ValueError, match="finite"):
+        pick_best([("a", float("nan")), ("b", float("nan"))], higher_is_better=True)
+    assert pick_best([("a", 0.5), ("b", 0.5)], higher_is_better=True) == "a"
