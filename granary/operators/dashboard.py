@@ -51,21 +51,26 @@ def _ranked(df: DataFrame, *order) -> DataFrame:
 def state_list(clean: DataFrame) -> DataFrame:
     """Distinct non-null states with their 1-based position in code-point order."""
     states = clean.select("state").filter(F.col("state").isNotNull()).distinct()
-    return number_rows(states, [F.col("state")], "position")
+    return number_rows(states, [F.col("state")], "position").orderBy("position")
 
 
 def anomalies_by_state(scores: DataFrame, state: str | None = ALL_STATES) -> DataFrame:
     """Flagged rows per state (states without flags included), ranked most first."""
     g = filter_state(scores, state).groupBy("state").agg(F.sum("is_anomaly").cast("long").alias("anomalies"))
-    return _ranked(g, F.col("anomalies").desc(), F.col("state").asc())
+    return _ranked(g, F.col("anomalies").desc(), F.col("state").asc()).orderBy("rank")
 
 
 def forecast_vs_actual(predicted: DataFrame, state: str | None = ALL_STATES) -> DataFrame:
     """Per month: rows, mean actual offtake, mean predicted offtake."""
-    return filter_state(predicted, state).groupBy("month").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg("offtake").alias("mean_offtake"),
-        F.avg("prediction").alias("mean_prediction"),
+    return (
+        filter_state(predicted, state)
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("offtake").alias("mean_offtake"),
+            F.avg("prediction").alias("mean_prediction"),
+        )
+        .orderBy("month")
     )
 
 
@@ -81,14 +86,16 @@ def district_risk(scores: DataFrame, state: str | None = ALL_STATES) -> DataFram
 
 def top_risk_districts(districts: DataFrame, n: int = 10) -> DataFrame:
     top = districts.orderBy(F.col("mean_score").desc(), "state", "district").limit(n)
-    return _ranked(top, F.col("mean_score").desc(), "state", "district").select("rank", "state", "district", "mean_score", "rows")
+    ranked = _ranked(top, F.col("mean_score").desc(), "state", "district")
+    return ranked.select("rank", "state", "district", "mean_score", "rows").orderBy("rank")
 
 
 def top_anomalies(scores: DataFrame, n: int = 20, state: str | None = ALL_STATES) -> DataFrame:
     """The ``n`` highest-scoring rows, flagged or not; ties by key."""
     order = [F.col("score").desc(), "state", "district", "month", "commodity"]
     top = filter_state(scores, state).orderBy(*order).limit(n)
-    return _ranked(top, *order).select("rank", "state", "district", "month", "commodity", "score", "is_anomaly")
+    ranked = _ranked(top, *order)
+    return ranked.select("rank", "state", "district", "month", "commodity", "score", "is_anomaly").orderBy("rank")
 
 
 def state_risk_map(scores: DataFrame, aliases: DataFrame, regions: DataFrame) -> DataFrame:

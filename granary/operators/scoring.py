@@ -99,6 +99,14 @@ def approx_threshold(df: DataFrame, column: str, q: float = 0.95, rel_error: flo
     return df.agg(F.percentile_approx(column, q, accuracy).alias("t")).first()["t"]
 
 
+def score_threshold(df: DataFrame, column: str, q: float = 0.95, rel_error: float = 0.01) -> float | None:
+    """The q-quantile threshold of ``column``: exact rank-based when ``rel_error`` is
+    0, otherwise Spark's approximate percentile with that rank error."""
+    if rel_error == 0:
+        return rank_threshold(df, column, q)[0]
+    return approx_threshold(df, column, q, rel_error)
+
+
 def flag(df: DataFrame, column: str, threshold: float | None, out: str = "is_anomaly") -> DataFrame:
     """``out`` = 1 when the value is strictly above the threshold, else 0."""
     if threshold is None:

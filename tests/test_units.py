@@ -243,3 +243,11 @@ def test_row_numbers_match_in_both_modes(spark):
     small = {(r.k, r.rank) for r in number_rows(df, order).collect()}
     large = {(r.k, r.rank) for r in number_rows(df.repartition(6), order, single_task_rows=10).collect()}
     assert small == large and {r for _, r in small} == set(range(1, 3001))
+
+
+def test_score_threshold_modes(spark):
+    from granary.operators.scoring import score_threshold
+
+    df = spark.createDataFrame([(float(i),) for i in range(1, 101)], "score double")
+    assert score_threshold(df, "score", 0.95, 0) == 95.0
+    assert 94.0 <= score_threshold(df, "score", 0.95, 0.01) <= 96.0
