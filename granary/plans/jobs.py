@@ -56,6 +56,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+_MAX_PERIODS = 10_000
+
+
 def upsert_current_table(batch: DataFrame, table: str) -> DataFrame:
     """Merge landed rows into the current-panel table at ``table`` by grain.
 
@@ -68,8 +71,11 @@ def upsert_current_table(batch: DataFrame, table: str) -> DataFrame:
     spark = batch.sparkSession
     trimmed = trim_state(batch.select(*PANEL_COLUMNS))
     if committed_versions(spark, table):
-        # Months of a batch: at most the month domain, gathered to pick periods to read.
-        months = {r["month"] for r in trimmed.select("month").distinct().collect()}
+        # One representative month per period the batch touches (bounded; if a dirty
+        # batch spans more periods than that, every period is read).
+        firsts = trimmed.groupBy(F.floor((F.col("month") - 1) / 12)).agg(F.min("month").alias("m"))
+        found = firsts.limit(_MAX_PERIODS + 1).collect()
+        months = {r["m"] for r in found} if len(found) <= _MAX_PERIODS else None
         merged = latest_per_grain(read_months(spark, table, PANEL_SCHEMA, months).unionByName(trimmed))
     else:
         merged = latest_per_grain(trimmed)
