@@ -40,7 +40,8 @@ def test_region_geojson(spark, tmp_path):
 
 
 def test_csv_export_round_trips(spark, tmp_path):
-    row = ("S", "S_D01", 2019, 1, "Rice", 0.1 + 0.2, 1 / 3, 250, "none", 0, 99.99, 0.01, 5.5, 1e-7, 12.34, 87.66, 1.2345, 0)
+    # Padded names are kept exactly, as the reports write them.
+    row = (" S  ", " S_D01", 2019, 1, "Rice", 0.1 + 0.2, 1 / 3, 250, "none", 0, 99.99, 0.01, 5.5, 1e-7, 12.34, 87.66, 1.2345, 0)
     df = spark.createDataFrame([row], CLEAN_SCHEMA)
     out = os.path.join(str(tmp_path), "export")
     back = export_csv(df, out, CLEAN_SCHEMA)
