@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -132,31 +133,37 @@ def model_scores(features: DataFrame, model: PipelineModel) -> DataFrame:
 def compare_clusterers(sample: DataFrame, k: int = 6, max_iter: int = 8, seed: int = 42):
     """Fit each clusterer on the sample's scaled features; silhouette of each.
 
-    Returns (rows of (model, silhouette, clusters), fitted models by name,
-    preprocessing model, scaled sample).  The scaled sample is persisted while the
-    candidates iterate over it.
+    Candidates are fitted concurrently from a small thread pool (their Spark jobs
+    interleave on the cluster, as in Spark ML's parallel model selection); the
+    results keep the candidates' order, so ties still go to the first.  Returns
+    (rows of (model, silhouette, clusters), fitted models by name, preprocessing
+    model, scaled sample).  The scaled sample is persisted while they run.
     """
     from granary.operators.features import anomaly_preprocessor
 
     pre = anomaly_preprocessor().fit(sample)
     feats = pre.transform(sample).persist(StorageLevel.MEMORY_AND_DISK)
-    rows, fitted = [], {}
-    for name, make in CLUSTERERS.items():
+
+    def fit_one(item):
+        name, make = item
         model = clustering.fit_clusterer(sample, make(k, max_iter, seed), pre)
-        assigned = model.stages[-1].transform(feats)
-        arr, xs = clustering.feature_columns(assigned)
+        arr, xs = clustering.feature_columns(model.stages[-1].transform(feats))
         sil = clustering.silhouette(arr, xs, "cluster").first()["silhouette"]
-        n_clusters = len(model.stages[-1].clusterCenters())
-        rows.append((name, float(sil) if sil is not None else float("nan"), n_clusters))
-        fitted[name] = model
+        return name, float(sil) if sil is not None else float("nan"), len(model.stages[-1].clusterCenters()), model
+
+    with ThreadPool(len(CLUSTERERS)) as pool:
+        results = pool.map(fit_one, list(CLUSTERERS.items()))
+    rows = [(name, sil, n) for name, sil, n, _ in results]
+    fitted = {name: model for name, _, _, model in results}
     return rows, fitted, pre, feats
 
 
 def compare_forecasters(sample: DataFrame, cutoff: int = 80, seed: int = 42):
     """Fit each forecaster on sample months <= cutoff, RMSE on the later months.
 
-    Returns (rows of (model, rmse, test_rows), fitted models by name, test split).
-    Raises on an empty split.
+    Candidates are fitted concurrently, results in candidate order.  Returns (rows
+    of (model, rmse, test_rows), fitted models by name, test split).  Raises on an
+    empty split.
     """
     train, test = forecasting.split_months(sample, cutoff)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
@@ -164,13 +171,18 @@ def compare_forecasters(sample: DataFrame, cutoff: int = 80, seed: int = 42):
         raise ValueError(f"no training rows with month <= {cutoff}")
     if test.isEmpty():
         raise ValueError(f"no test rows with month > {cutoff}")
-    rows, fitted = [], {}
-    for name, make in FORECASTERS.items():
+
+    def fit_one(item):
+        name, make = item
         model = forecasting.fit_forecaster(train, make(seed=seed))
         r = forecasting.rmse_of(forecasting.predict(model, test)).first()
-        rows.append((name, float(r["rmse"]) if r["rmse"] is not None else float("nan"), int(r["rows"])))
-        fitted[name] = model
+        return name, float(r["rmse"]) if r["rmse"] is not None else float("nan"), int(r["rows"]), model
+
+    with ThreadPool(len(FORECASTERS)) as pool:
+        results = pool.map(fit_one, list(FORECASTERS.items()))
     train.unpersist()
+    rows = [(name, rmse, n) for name, rmse, n, _ in results]
+    fitted = {name: model for name, _, _, model in results}
     return rows, fitted, test
 
 
