@@ -62,9 +62,9 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.A
         at = to
 
 
-def hashed_words(texts: pa.Array) -> Iterator[Words]:
-    """Hash the words of every text; null texts have none."""
-    for first, part in slices(texts):
+def hashed_words(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[Words]:
+    """Hash the words of every text, about ``size`` bytes at a time; null texts have none."""
+    for first, part in slices(texts, size):
         lowered = pc.utf8_lower(pc.fill_null(part.cast(pa.large_string()), ""))
         ended = pc.binary_join_element_wise(lowered, pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string()))
         if isinstance(ended, pa.ChunkedArray):
@@ -81,6 +81,6 @@ def hashed_words(texts: pa.Array) -> Iterator[Words]:
         yield Words(mix(raw), np.searchsorted(starts, bounds - bounds[0]), first)
 
 
-def hash_word(word: str) -> int:
-    """The hash of one word, as :func:`hashed_words` gives it."""
-    return int(next(hashed_words(pa.array([word]))).hashes[0])
+def words_of(text: str) -> np.ndarray:
+    """The hashed words of one text."""
+    return next(hashed_words(pa.array([text]))).hashes
