@@ -27,6 +27,7 @@ SURE_SHARE, LOOSE_SHARE = 0.8, 0.6
 SHORTEST_ITEM = 5
 ITEMS_PER_PASS = 5_000
 SLICE = 256 << 10
+PARTS = 4
 
 
 @dataclass
@@ -90,8 +91,7 @@ def randomised_svd(spark: SparkSession, rows: list[tuple[list[int], list[float]]
     Tasks multiply their rows; only ``width`` x ``rank`` sums come back.
     """
     context = context_with_package(spark)
-    matrix = context.defaultParallelism
-    data = spark.createDataFrame(rows, "terms array<int>, weights array<double>").repartition(matrix).persist()
+    data = spark.createDataFrame(rows, "terms array<int>, weights array<double>").repartition(PARTS)
 
     def gram(basis: np.ndarray) -> np.ndarray:
         shared = context.broadcast(basis)
@@ -104,14 +104,13 @@ def randomised_svd(spark: SparkSession, rows: list[tuple[list[int], list[float]]
                     total[terms] += np.outer(weights, weights @ shared.value[terms])
             yield pa.record_batch({"part": [total.tobytes()]})
 
-        parts = data.mapInArrow(multiply, "part binary").toLocalIterator()
+        parts = data.mapInArrow(multiply, "part binary").collect()
         return sum(np.frombuffer(p["part"]).reshape(basis.shape) for p in parts)
 
     basis = np.random.default_rng(11).standard_normal((width, min(rank, width)))
     for _ in range(3):
         basis = np.linalg.qr(gram(basis))[0]
     values, turn = np.linalg.eigh(basis.T @ gram(basis))
-    data.unpersist()
     return basis @ turn[:, values > 1e-9 * values.max()][:, ::-1]
 
 

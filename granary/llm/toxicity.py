@@ -172,6 +172,18 @@ def score(docs: DataFrame, index: ExampleIndex, neighbours: int = NEIGHBOURS) ->
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def without_toxic(docs: DataFrame, index: ExampleIndex, neighbours: int = NEIGHBOURS) -> DataFrame:
+    """The rows of ``docs`` that score below one half, with all their columns."""
+    model = context_with_package(docs.sparkSession).broadcast(index)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = vectors_of(batch["text"], model.value.terms)
+            yield batch.filter(pa.array([model.value.score(t, n, neighbours)[0] < 0.5 for t, n in found], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def fit_on_folder(spark: SparkSession, folder: str) -> ExampleIndex:
     """Learn from the labels outside the held-out fifth; the sample is drawn before any text is read."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
