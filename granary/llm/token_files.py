@@ -31,7 +31,7 @@ from granary.session import cut_lineage, run_folder
 
 MAGIC = b"S8BTOKEN"
 BLOCK = 1024
-FILE_IDS = 4_000_000
+FILE_IDS = 2_000_000
 NO_ID = np.iinfo(np.int64).min  # stands for a missing document id in a file
 ESCAPE = 15
 # Ids per word for selectors 0 to 14; each id then has 60 // count bits.
@@ -43,16 +43,19 @@ def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(words, block offsets, escapes)`` of unsigned 64-bit ids."""
     ids = ids.astype(np.uint64)
     n, blocks = len(ids), -(-len(ids) // BLOCK)
-    # For each place, the selector that packs the most ids from there to the end of its block.
-    best = np.full(n, ESCAPE, np.int8)
-    place = np.arange(n)
-    left = np.minimum(n, (place // BLOCK + 1) * BLOCK) - place
+    # For each place, the selector that packs the most ids from there to the end of its block:
+    # the widest id of the next 1, 2, 3, ... ids grows from the widest of fewer.
+    bits = np.full((blocks, BLOCK), 255, np.uint8)
+    bits.ravel()[:n] = np.frexp(ids.astype(np.float64))[1]
+    best, widest, seen = np.full((blocks, BLOCK), ESCAPE, np.int8), bits, 1
     for selector in range(len(COUNTS) - 2, -1, -1):
-        count, width = COUNTS[selector], WIDTHS[selector]
-        if width >= 60 or count > 1:
-            wide = np.concatenate([[0], np.cumsum(ids >> np.uint64(width) != 0)])
-            fits = wide[np.minimum(place + count, n)] == wide[:-1]
-            best[fits & (left >= count)] = selector
+        more = int(COUNTS[selector]) - seen
+        if more:
+            later = np.full_like(widest, 255)
+            later[:, : BLOCK - more] = widest[:, more:]
+            widest, seen = np.maximum(widest, later), seen + more
+        best[widest <= WIDTHS[selector]] = selector
+    best = best.ravel()[:n]
     # Walk all blocks at once, one word of each per step.
     at = np.arange(blocks) * BLOCK
     ends = np.minimum(at + BLOCK, n)
