@@ -18,7 +18,7 @@ from unicodedata import is_normalized
 import regex
 from pyspark import TaskContext
 
-REMEMBERED_CHUNKS = 500_000
+REMEMBERED_CHUNKS = 800_000
 _BOUNDARY = re.compile(r" (?=\S)")
 _encoders: dict[tuple, object] = {}
 
@@ -27,6 +27,8 @@ _encoders: dict[tuple, object] = {}
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE = chr(_BYTE_LETTERS[32])
+_STOPS = frozenset(".,;:!?")
 
 
 def _word_rule(definition: dict) -> tuple[regex.Pattern | None, bool]:
@@ -86,11 +88,17 @@ class Encoder:
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _merge(self, word: str) -> bytes:
+        if word.isascii() and word.removeprefix(" ").isalpha():
+            letters = word.replace(" ", _SPACE)
+        else:
+            letters = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+
     def _word(self, word: str) -> bytes:
         ids = self.words.get(word)
         if ids is None:
-            letters = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
-            self.words[word] = ids = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+            self.words[word] = ids = self._merge(word)
         return ids
 
     def ids(self, chunk: str) -> bytes:
@@ -100,10 +108,12 @@ class Encoder:
         if self.lower:
             if not chunk.isascii() and ("\u03a3" in chunk or not is_normalized("NFC", chunk)):
                 return self._whole(chunk)  # lower case of a capital sigma depends on its place
-            chunk = chunk.lower()
-        word = chunk[1:] if self.lower and chunk[:1] == " " else chunk
-        if word.removeprefix(" ").isalpha():
-            return self._word(word)
+            chunk = chunk.lower().removeprefix(" ")
+        letters = chunk.removeprefix(" ")
+        if letters.isalpha():
+            return self._word(chunk)
+        if letters[-1:] in _STOPS and letters[:-1].isalpha():
+            return self._word(chunk[:-1]) + self._word(chunk[-1])
         return b"".join(map(self._word, self.pattern.findall(chunk)))
 
     def values(self, texts: list[str]) -> Iterator[list]:

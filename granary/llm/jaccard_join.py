@@ -24,6 +24,7 @@ from granary.session import cut_lineage
 ROWS, BANDS = 5, 26  # a pair at similarity 0.8 shares no band once in 30,000 times
 HASHES = ROWS * BANDS
 STEPS = (20, 40, 80, HASHES)
+FILTER_BITS = 1 << 26
 TOLERANCE = 1e-6
 BLOCK = 1024
 _draws = np.random.default_rng(7).integers(1, 1 << 32, (2, HASHES), dtype=np.uint64).astype(np.uint32)
@@ -104,6 +105,20 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": ids, "key": keys.ravel().view(np.int64)})
 
 
+def member_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that has a bit set for every ``id``.
+
+    It lets tasks skip most texts of no group before anything is shuffled; the few that pass by
+    chance drop out in the join that follows.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    words = ids.groupBy((bit / 64).cast("int").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(xxhash64(id), {FILTER_BITS}) % 64))")).alias("bits"))
+    table = words.toArrow()  # at most FILTER_BITS / 64 rows
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[table["word"].to_numpy()] = table["bits"].to_numpy()
+    return np.unpackbits(bits.view(np.uint8), bitorder="little").view(bool)
+
+
 def _linked_pairs(rows: pd.DataFrame, first: int, second: int, threshold: float, needed: dict[int, int]) -> np.ndarray:
     """Positions of all pairs of texts, one of each block, whose sets reach the threshold."""
     sign = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(-1, HASHES)
@@ -173,19 +188,19 @@ def alike_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Data
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     needed = least_matches(threshold)
+    maybe = context_with_package(spark).broadcast(np.packbits(member_filter(members)))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            bits = batch["bit"].to_numpy()
+            batch = batch.filter(pa.array(maybe.value[bits >> 3] >> (7 - (bits & 7)) & 1 == 1))
             for words in hashed_words(batch["text"]):
                 sets = list(shingle_sets(words, n))
                 filled = [i for i, s in enumerate(sets) if len(s)]
-                part = batch.slice(words.first_row, len(sets)).take(pa.array(filled, pa.int64()))
+                ids = batch["id"].slice(words.first_row, len(sets)).take(pa.array(filled, pa.int64()))
                 signs = [s.tobytes() for s in signatures([sets[i] for i in filled])]
                 grams = [sets[i].tobytes() for i in filled]
-                yield pa.record_batch(
-                    [part["id"], part["root"], part["copies"], part["blocks"], pa.array(signs, pa.binary()), pa.array(grams, pa.binary())],
-                    ["id", "root", "copies", "blocks", "signature", "grams"],
-                )
+                yield pa.record_batch([ids, pa.array(signs, pa.binary()), pa.array(grams, pa.binary())], ["id", "signature", "grams"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -198,15 +213,13 @@ def alike_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Data
                 found.append(pd.DataFrame({"id": ids, "low": _lowest_linked(pairs, ids), "links": links.astype(np.int64)})[links > 0])
         return pd.concat(found) if found else pd.DataFrame({"id": [], "low": [], "links": []}, dtype="int64")
 
-    context_with_package(spark)
-    full = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(members, "id")
-    full = full.select("id", "root", "copies", "blocks", "text").mapInArrow(
-        with_sets, "id long, root long, copies long, blocks long, signature binary, grams binary"
-    )
+    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
+    rows = rows.withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)))
+    full = rows.mapInArrow(with_sets, "id long, signature binary, grams binary").join(members, "id")
     dealt = full.select("*", block.alias("block"), other.alias("other"))
     dealt = dealt.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(bundles))).otherwise(F.xxhash64("root", "first", "second"))
-    linked = dealt.withColumn("task", task).drop("blocks", "other").groupBy("task").applyInPandas(compare, "id long, low long, links long")
+    linked = dealt.withColumn("task", task).drop("blocks", "other", "bit").groupBy("task").applyInPandas(compare, "id long, low long, links long")
     linked = cut_lineage(linked)
 
     roots = components(linked.select(F.col("id").alias("a"), F.col("low").alias("b")))

@@ -68,7 +68,7 @@ class MetricTree:
         return Node(
             pivot, float(spread.max()), below=below, pivots=pivots, radii=np.array([n.radius for n in below]),
             to_pivot=np.linalg.norm(pivots - pivot, axis=1),
-        )
+        )
 
     def search(self, own_id: int, query: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, scores)`` of the ``most`` highest inner products, ties to smaller ids."""
