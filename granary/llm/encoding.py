@@ -18,7 +18,7 @@ from unicodedata import is_normalized
 import regex
 from pyspark import TaskContext
 
-REMEMBERED_CHUNKS = 800_000
+REMEMBERED_CHUNKS = 400_000
 _BOUNDARY = re.compile(r" (?=\S)")
 _encoders: dict[tuple, object] = {}
 

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 import granary
 
+BATCH_ROWS = 2000
+
 
 def context_with_package(spark: SparkSession) -> SparkContext:
     """The Spark context, after the package was sent along with its tasks once.
@@ -26,4 +28,7 @@ def context_with_package(spark: SparkSession) -> SparkContext:
             for file in sorted(root.rglob("*.py")):
                 out.write(file, file.relative_to(root.parent))
         context.addPyFile(str(archive))
+        # Texts can be long: fewer rows per batch bound the memory of Python workers.
+        if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return context

@@ -21,12 +21,12 @@ from granary.llm.shipping import context_with_package
 from granary.llm.words import hashed_words
 from granary.session import cut_lineage
 
-EXAMPLES_PER_LABEL = 10_000
+EXAMPLES = 20_000
 TERMS = 4096
 NEIGHBOURS = 15
 BLOCK = 64
 LEAST_CHI_SQUARE = 30.0
-LEAST_LIFT = 3.0
+LEAST_ODDS_RATIO = 3.0
 
 
 @dataclass
@@ -125,17 +125,21 @@ def telling_terms(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarra
     words = examples.select("text", "label").mapInArrow(distinct, "word long, label long")
     with_word = words.groupBy("word").agg(F.count("*").alias("df"), F.sum("label").alias("hits"))
     chi = (F.lit(n) * F.pow(F.col("hits") * n - F.col("df") * ones, 2)) / (F.col("df") * (F.lit(n + 1e-9) - F.col("df")) * ones * (n - ones))
-    lift = (F.col("hits") + 0.5) / (F.col("df") + 1) * (n / ones)
-    told = with_word.where((chi >= LEAST_CHI_SQUARE) & ((lift >= LEAST_LIFT) | (lift <= 1 / LEAST_LIFT)))
+    odds = (F.col("hits") + 0.5) / (F.col("df") - F.col("hits") + 0.5) * ((n - ones) / ones)
+    told = with_word.where((chi >= LEAST_CHI_SQUARE) & ((odds >= LEAST_ODDS_RATIO) | (odds <= 1 / LEAST_ODDS_RATIO)))
     table = told.orderBy(chi.desc(), "word").limit(most).select("word", "df").toPandas()
     terms = table["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(terms)
     return terms[order], np.log(1 + n / table["df"].to_numpy(np.float64))[order]
 
 
-def fit(labelled: DataFrame, per_label: int = EXAMPLES_PER_LABEL, terms: int = TERMS) -> ExampleIndex:
-    """Index at most ``per_label`` examples of each label from ``labelled(doc_id, text, label)``."""
-    examples = cut_lineage(at_most(labelled, "doc_id", "label", per_label).repartition("doc_id"))
+def fit(labelled: DataFrame, examples: int = EXAMPLES, terms: int = TERMS) -> ExampleIndex:
+    """Index about ``examples`` rows of ``labelled(doc_id, text, label)``, or all if there are fewer.
+
+    The sample keeps the labels' shares, on which the scores rest.
+    """
+    sample = at_most(labelled.withColumn("_all", F.lit(1)), "doc_id", "_all", examples).drop("_all")
+    examples = cut_lineage(sample.repartition("doc_id"))
     chosen, idf = telling_terms(examples, terms)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +148,7 @@ def fit(labelled: DataFrame, per_label: int = EXAMPLES_PER_LABEL, terms: int = T
             columns = [pa.array([v[i].tolist() for v in found], pa.list_(pa.int64())) for i in (0, 1)]
             yield pa.record_batch([batch["doc_id"], batch["label"], *columns], ["doc_id", "label", "terms", "counts"])
 
-    # Twice per_label rows of at most `terms` numbers come to the driver.
+    # As many rows as examples, of at most `terms` numbers each, come to the driver.
     rows = examples.select(F.col("doc_id").cast("long"), F.col("label").cast("long"), "text")
     table = rows.mapInArrow(vectors, "doc_id long, label long, terms array<long>, counts array<long>").toArrow().sort_by("doc_id")
     pairs = [(np.array(t, np.int64), np.array(c, np.float64)) for t, c in zip(table["terms"].to_pylist(), table["counts"].to_pylist(), strict=True)]
@@ -189,8 +193,8 @@ def fit_on_folder(spark: SparkSession, folder: str) -> ExampleIndex:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(F.col("toxic").isNotNull() & ~is_held_out("doc_id"))
     labels = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-    chosen = at_most(labels, "doc_id", "label", EXAMPLES_PER_LABEL)
-    return fit(docs.join(F.broadcast(chosen), "doc_id"))  # at most a few times EXAMPLES_PER_LABEL ids
+    chosen = at_most(labels.withColumn("_all", F.lit(1)), "doc_id", "_all", EXAMPLES).drop("_all")
+    return fit(docs.join(F.broadcast(chosen), "doc_id"))  # about EXAMPLES ids
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
