@@ -25,7 +25,9 @@ def squared_distance_cols(xs: Sequence[Column], ys: Sequence[Column]) -> Column:
 
 
 def nearest_centre(xs: Sequence[Column], centres: Sequence[tuple[int, Sequence[float]]]) -> Column:
-    """Struct (d2, id) of the nearest centre; ties go to the lower id."""
+    """Struct (d2, id) of the nearest centre, null if there are none; ties go to the lower id."""
+    if not centres:
+        return F.lit(None).cast("struct<d2: double, id: int>")
     cands = [F.struct(squared_distance(xs, c).alias("d2"), F.lit(int(i)).alias("id")) for i, c in centres]
     return F.array_min(F.array(*cands)) if len(cands) > 1 else cands[0]
 

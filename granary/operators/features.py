@@ -39,11 +39,13 @@ def fit_scale(clean: DataFrame, features: Sequence[str] = ANOMALY_FEATURES) -> l
     return fit_scale_and_count(clean, features)[0]
 
 
-def fit_scale_and_count(clean: DataFrame, features: Sequence[str] = ANOMALY_FEATURES) -> tuple[list[float], int]:
-    """Per-feature sample standard deviations (0.0 where undefined) and the row
-    count, from one aggregate."""
+def fit_scale_and_count(
+    clean: DataFrame, features: Sequence[str] = ANOMALY_FEATURES, label: str | None = None
+) -> tuple[list[float], int]:
+    """Per-feature sample standard deviations (0.0 where undefined) and the count of
+    rows (those with a ``label``, if one is named), from one aggregate."""
     row = clean.agg(
-        *[F.stddev_samp(F.col(c).cast("double")).alias(c) for c in features], F.count(F.lit(1)).alias("_rows")
+        *[F.stddev_samp(F.col(c).cast("double")).alias(c) for c in features], F.count(F.col(label) if label else F.lit(1)).alias("_rows")
     ).first()
     return [float(row[c]) if row[c] is not None else 0.0 for c in features], int(row["_rows"])
 
@@ -56,10 +58,6 @@ def scaled_columns(stddevs: Sequence[float], features: Sequence[str] = ANOMALY_F
     ]
 
 
-def scaled_array(stddevs: Sequence[float], features: Sequence[str] = ANOMALY_FEATURES) -> Column:
-    return F.array(*scaled_columns(stddevs, features))
-
-
 def anomaly_preprocessor(features: Sequence[str] = ANOMALY_FEATURES) -> Pipeline:
     """Assemble the anomaly features and scale them by sample deviation (no centring)."""
     return Pipeline(

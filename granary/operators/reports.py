@@ -37,13 +37,15 @@ _MEASURE_PATTERNS = [
     (re.compile(r"(\d{4})-(\d{2})\s*-\s*Offtake"), "off"),
 ]
 _STATE_PATTERN = re.compile(r"state|.*States.*")
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _SERIAL_PATTERN = re.compile(r"sl_no|Sl\. ?No\.?", re.IGNORECASE)
 
 
 def to_number(c) -> Column:
     """A report cell as a double: white space trimmed; 'NA', '-', empty or junk give null."""
     col = F.col(c) if isinstance(c, str) else c
-    return strip_ws(col.cast("string")).try_cast(T.DoubleType())
+    text = strip_ws(col.cast("string"))
+    return F.when(text.rlike(_DECIMAL), text.try_cast(T.DoubleType()))
 
 
 def report_column_names(columns: Sequence[str], years: Sequence[int] = YEARS) -> dict[str, str]:

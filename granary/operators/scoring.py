@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 
 from granary.functions.vectors import squared_distance_cols
 from granary.operators.features import fit_scale_and_count, scaled_columns
-from granary.operators.joins import small_side
 from granary.session import cut_lineage
 from granary.sources.schemas import ANOMALY_FEATURES
 
-# Largest slice of scores gathered on the driver to finish an exact search.
+# Largest slice of scores that is sorted to finish an exact search.
 EXACT_SLICE_ROWS = 1_000_000
 
 
@@ -34,52 +33,37 @@ def kth_smallest(
 ) -> float | None:
     """The k-th smallest (1-based) non-null value of ``column``, exactly.
 
-    Narrow an interval [lo, hi] around the answer with approximate percentiles of
-    the rows inside it, counting exactly how many rows lie below; once the
-    interval holds at most ``slice_rows`` rows they are gathered and sorted.  Each
-    round is one distributed aggregate; heavy ties end the search at once.
+    Narrow an open interval around the answer with approximate percentiles of the
+    rows inside it, counting exactly how many rows lie at and below them; once the
+    interval holds at most ``slice_rows`` rows they are sorted.  Each round is one
+    distributed aggregate and takes at least one value out, so any ties end it.
     """
-    c = F.col(column)
-    values = df.select(c.alias("v")).filter(F.col("v").isNotNull())
     v = F.col("v")
-    lo, lo_incl, hi = None, True, None
-    below = 0  # rows strictly below the interval
-    accuracy = 10_000
-    known = count
-    for _ in range(64):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & ((v >= lo) if lo_incl else (v > lo))
-        if hi is not None:
-            cond = cond & (v <= hi)
-        inside = values.filter(cond)
-        n_in = known if known is not None else inside.count()
-        known = None
-        need = k - below
-        if n_in == 0 or need < 1 or need > n_in:
-            return None
+    inside = values = df.select(F.col(column).alias("v")).filter(v.isNotNull())
+    lo, hi = None, None
+    n_in = count if count is not None else values.count()
+    need = k
+    while 1 <= need <= n_in:
         if n_in <= slice_rows:
-            got = inside.orderBy("v").offset(need - 1).limit(1).collect()
-            return float(got[0]["v"])
-        r = need / n_in
-        spread = 2.0 / accuracy
-        ps = [max(r - spread, 0.0), min(r + spread, 1.0)]
-        a, b = inside.agg(F.percentile_approx(v, ps, accuracy).alias("q")).first()["q"]
-        counts = inside.agg(F.count_if(v < a).alias("lt_a"), F.count_if(v <= b).alias("le_b")).first()
-        lt_a, le_b = counts["lt_a"], counts["le_b"]
-        if lt_a < need <= le_b:
-            if a == b:
-                return float(a)
-            lo, lo_incl, hi = a, True, b
-            below += lt_a
-        elif need <= lt_a:
-            hi = a  # answer is below a; keep [lo, a]
-            accuracy = min(accuracy * 10, 10_000_000)
+            return float(inside.orderBy("v").offset(need - 1).limit(1).collect()[0]["v"])
+        share, spread = need / n_in, 2e-4
+        ps = [max(share - spread, 0.0), min(share + spread, 1.0)]
+        a, b = inside.agg(F.percentile_approx(v, ps, 10_000).alias("q")).first()["q"]
+        below_a, to_a, below_b, to_b = inside.agg(
+            F.count_if(v < a), F.count_if(v <= a), F.count_if(v < b), F.count_if(v <= b)
+        ).first()
+        if need <= below_a:
+            hi, n_in = a, below_a
+        elif need <= to_a:
+            return float(a)
+        elif need <= below_b:
+            lo, hi, need, n_in = a, b, need - to_a, below_b - to_a
+        elif need <= to_b:
+            return float(b)
         else:
-            lo, lo_incl = b, False
-            below += le_b
-            accuracy = min(accuracy * 10, 10_000_000)
-    raise RuntimeError("exact quantile search did not converge")
+            lo, need, n_in = b, need - to_b, n_in - to_b
+        inside = values.filter((v > lo if lo is not None else F.lit(True)) & (v < hi if hi is not None else F.lit(True)))
+    return None
 
 
 def rank_threshold(df: DataFrame, column: str, q: float = 0.95) -> tuple[float | None, int]:
@@ -128,66 +112,18 @@ def commodity_mean_scores(
     """Every clean row with ``score``: the Euclidean distance from its scaled
     features to the mean scaled features of the rows sharing its ``label``.
 
-    Plan: one aggregate fits the scale; a second gives the per-label centres,
-    which are size-checked and broadcast; scores are then a narrow projection
-    that is cheap to recompute from the (materialised) clean rows.
+    Plan: one aggregate fits the scale (a constant feature deviates by exactly 0
+    and counts nothing); a second gives the per-label centres, which are joined.
     """
     return _scored(clean, features, label, materialise)[0]
 
 
-# Most labels whose centres are embedded in the plan as a literal map; beyond it
-# the centres are joined (size-checked broadcast or shuffle).
-LITERAL_CENTRES = 10_000
-
-
-def _label_moments(clean: DataFrame, features: Sequence[str], label: str):
-    """One aggregate: per label, row count, feature means and M2 (sum of squared
-    deviations).  Returns the rows if there are at most LITERAL_CENTRES labels."""
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(features):
-        x = F.col(c).cast("double")
-        aggs += [F.avg(x).alias(f"m{i}"), (F.var_pop(x) * F.count(F.lit(1))).alias(f"q{i}")]
-    rows = clean.groupBy(F.col(label).alias("_label")).agg(*aggs).limit(LITERAL_CENTRES + 1).collect()
-    return rows if len(rows) <= LITERAL_CENTRES else None
-
-
 def _scored(clean: DataFrame, features: Sequence[str], label: str, materialise: bool) -> tuple[DataFrame, int]:
-    dims = len(features)
-    moments = _label_moments(clean, features, label)
-    if moments is None:
-        return _scored_by_join(clean, features, label, materialise)
-    n = sum(r["_n"] for r in moments)
-    stddevs = []
-    for i in range(dims):
-        if n < 2:
-            stddevs.append(0.0)
-            continue
-        mean = sum(r["_n"] * r[f"m{i}"] for r in moments) / n
-        m2 = sum(r[f"q{i}"] + r["_n"] * (r[f"m{i}"] - mean) ** 2 for r in moments)
-        stddevs.append(math.sqrt(m2 / (n - 1)))
-    xs = scaled_columns(stddevs, features)
-    centres = {
-        r["_label"]: [(r[f"m{i}"] / s) if s != 0.0 else 0.0 for i, s in enumerate(stddevs)]
-        for r in moments
-        if r["_label"] is not None
-    }
-    if not centres:
-        empty = clean.limit(0).withColumn("score", F.lit(None).cast("double"))
-        return empty, 0
-    lookup = F.create_map(*[v for k, c in centres.items() for v in (F.lit(k), F.array(*[F.lit(float(x)) for x in c]))])
-    centre = lookup[F.col(label)]
-    score = F.sqrt(squared_distance_cols(xs, [centre[i] for i in range(dims)]))
-    scored = clean.filter(F.col(label).isNotNull()).select(*clean.columns, score.alias("score"))
-    kept = n - sum(r["_n"] for r in moments if r["_label"] is None)
-    return (cut_lineage(scored) if materialise else scored), kept
-
-
-def _scored_by_join(clean: DataFrame, features: Sequence[str], label: str, materialise: bool) -> tuple[DataFrame, int]:
-    stddevs, n = fit_scale_and_count(clean, features)
+    """The scored rows and their number; rows without a label have no score."""
+    stddevs, n = fit_scale_and_count(clean, features, label)
     dims = len(features)
     scaled = clean.select("*", *[x.alias(f"x{i}") for i, x in enumerate(scaled_columns(stddevs, features))])
-    centres = small_side(commodity_centres(scaled, dims, label))
-    joined = scaled.join(centres, on=label, how="inner")
+    joined = scaled.join(commodity_centres(scaled, dims, label), on=label)
     score = F.sqrt(squared_distance_cols([F.col(f"x{i}") for i in range(dims)], [F.col(f"c{i}") for i in range(dims)]))
     scored = joined.select(*clean.columns, score.alias("score"))
     return (cut_lineage(scored) if materialise else scored), n

@@ -13,7 +13,7 @@ from granary.functions.text import district_code
 from granary.operators import clustering, dashboard, expansion, forecasting, regions, reports
 from granary.operators.features import fit_scale, scaled_columns
 from granary.operators.panel import clean_panel, current_panel, with_measures
-from granary.operators.scoring import flag, kth_smallest, rank_threshold
+from granary.operators.scoring import commodity_mean_scores, flag, kth_smallest, rank_threshold
 from granary.sources.schemas import PANEL_SCHEMA
 
 REPORT_A = [
@@ -251,3 +251,25 @@ def test_score_threshold_modes(spark):
     df = spark.createDataFrame([(float(i),) for i in range(1, 101)], "score double")
     assert score_threshold(df, "score", 0.95, 0) == 95.0
     assert 94.0 <= score_threshold(df, "score", 0.95, 0.01) <= 96.0
+
+
+def test_kth_smallest_ends_on_ties_below_the_rank(spark):
+    df = spark.range(20_000).select(F.when(F.col("id") < 19_999, 1.0).otherwise(2.0).alias("v"))
+    assert kth_smallest(df, "v", 19_999, slice_rows=10) == 1.0
+    assert kth_smallest(df, "v", 20_000, slice_rows=10) == 2.0
+
+
+def test_constant_features_add_nothing_to_scores(spark):
+    rows = [("ab"[i % 2], 0.1, float(i)) for i in range(101)]
+    df = spark.createDataFrame(rows, "commodity string, constant double, x double")
+    both = commodity_mean_scores(df, ["constant", "x"]).orderBy("x").select("score").collect()
+    alone = commodity_mean_scores(df, ["x"]).orderBy("x").select("score").collect()
+    assert both == alone
+
+
+def test_only_decimal_cells_are_numbers(spark):
+    from granary.operators.reports import to_number
+
+    cells = [" 12.50 ", "-3", ".5", "1e3", "5d", "0x1p3", "NaN", "Infinity", "NA", "-", ""]
+    df = spark.createDataFrame([(c,) for c in cells], "cell string").select(to_number("cell").alias("n"))
+    assert [r.n for r in df.collect()] == [12.5, -3.0, 0.5, 1000.0] + [None] * 7
