@@ -65,5 +65,12 @@ def exact_amount(c) -> Column:
 
 
 def exact_sum(c) -> Column:
-    """Order-independent sum of finite amounts, returned as a double (null when none)."""
-    return F.sum(exact_amount(c)).cast("double")
+    """Sum of all finite amounts as a double (null when none).
+
+    What fits the decimal type is summed exactly, whatever the order; only the rest (huge
+    amounts, and digits beyond the sixth decimal) is summed as doubles.
+    """
+    v = finite_or_null(c)
+    exact = F.when(F.abs(v) < 1e20, v.cast(AMOUNT))
+    rest = v - F.coalesce(exact.cast("double"), F.lit(0.0))
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)

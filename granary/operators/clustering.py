@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from granary.functions.vectors import nearest_centre
 from granary.operators.features import anomaly_preprocessor
 
-# Labels handled by the silhouette; each adds one unrolled mean-distance term per row.
-MAX_LABELS = 100
-
 
 def kmeans(k: int = 6, max_iter: int = 8, seed: int = 42) -> KMeans:
     return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", predictionCol="cluster")
@@ -76,52 +73,29 @@ def silhouette(df: DataFrame, xs: Sequence[Column], label: str) -> DataFrame:
     cluster scores 0.  Mean distances come from per-cluster sums:
     mean_y |x - y|^2 = |x|^2 - 2 x.S/n + Q/n.
     """
-    dims = len(xs)
-    base = df.select(F.col(label).alias("_label"), *[x.alias(f"_x{i}") for i, x in enumerate(xs)])
-    sq = sum(F.col(f"_x{i}") * F.col(f"_x{i}") for i in range(dims))
-    stats = (
-        base.groupBy("_label")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.sum(f"_x{i}").alias(f"s{i}") for i in range(dims)],
-            F.sum(sq).alias("q"),
-        )
-        .limit(MAX_LABELS + 1)
-        .collect()
-    )
-    if len(stats) > MAX_LABELS:
-        raise ValueError(f"silhouette supports at most {MAX_LABELS} clusters")
-    x_cols = [F.col(f"_x{i}") for i in range(dims)]
-    norm = sq
-    if len(stats) < 2:
-        out = base.agg(F.lit(float("nan")).alias("silhouette"), F.count(F.lit(1)).alias("rows"))
-        return out
-    mean_d = {}
-    own_a = None
-    label_col = F.col("_label")
-    for r in stats:
-        n = r["n"]
-        sums = [float(r[f"s{i}"]) for i in range(dims)]
-        q = float(r["q"])
-        dot = sum(x * F.lit(s) for x, s in zip(x_cols, sums))
-        mean_d[r["_label"]] = norm - F.lit(2.0 / n) * dot + F.lit(q / n)
-        a_here = (F.lit(float(n)) * norm - F.lit(2.0) * dot + F.lit(q)) / F.lit(float(max(n - 1, 1)))
-        cond = label_col == F.lit(r["_label"])
-        a_expr = F.when(F.lit(n) > 1, a_here)
-        own_a = F.when(cond, a_expr) if own_a is None else own_a.when(cond, a_expr)
-    b = None
-    for lab, md in mean_d.items():
-        other = F.when(label_col != F.lit(lab), md)
-        b = other if b is None else F.least(b, other)
-    a, bb = F.col("_a"), F.col("_b")
-    s = (
-        F.when(a.isNull(), F.lit(0.0))
-        .when(a < bb, F.lit(1.0) - a / bb)
-        .when(a > bb, bb / a - F.lit(1.0))
-        .otherwise(F.lit(0.0))
+    norm = sum(x * x for x in xs)
+    base = df.select(F.col(label).alias("_label"), F.array(*xs).alias("_x"), norm.alias("_norm"))
+    sums = F.array(*[F.sum(F.col("_x")[i]) for i in range(len(xs))])
+    per_label = base.where("_label is not null").groupBy("_label").agg(
+        F.count("*").cast("double").alias("n"), sums.alias("s"), F.sum("_norm").alias("q")
     )
-    scored = base.withColumn("_a", own_a).withColumn("_b", b).withColumn("_s", s)
-    return scored.agg(F.avg("_s").alias("silhouette"), F.count(F.lit(1)).alias("rows"))
+    labels = per_label.agg(F.collect_list(F.struct("_label", "n", "s", "q"))).scalar()
+
+    def nearer(best: Column, g: Column) -> Column:
+        dot = sum(F.col("_x")[i] * g["s"][i] for i in range(len(xs)))
+        total = g["n"] * F.col("_norm") - 2.0 * dot + g["q"]
+        own = g["_label"] == F.col("_label")
+        return F.struct(
+            F.when(own, F.when(g["n"] > 1, total / F.greatest(g["n"] - 1, F.lit(1.0)))).otherwise(best["a"]).alias("a"),
+            F.when(own, best["b"]).otherwise(F.least(best["b"], total / g["n"])).alias("b"),
+        )
+
+    none = F.lit(None).cast("double")
+    scored = base.withColumn("_labels", labels).select(F.aggregate("_labels", F.struct(none.alias("a"), none.alias("b")), nearer).alias("d"))
+    a, b = F.col("d.a"), F.col("d.b")
+    s = F.when(a < b, 1.0 - a / b).when(a > b, b / a - 1.0).otherwise(0.0)
+    several = F.count_if(b.isNotNull()) > 0
+    return scored.agg(F.when(several, F.avg(s)).otherwise(float("nan")).alias("silhouette"), F.count("*").alias("rows"))
 
 
 def pick_best(scores: Sequence[tuple[str, float]], higher_is_better: bool) -> str:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.numeric import round_half_even
-from granary.operators.joins import small_side
 from granary.operators.ranking import number_rows
 from granary.operators.regions import apply_aliases, region_names
 
@@ -103,7 +102,7 @@ def state_risk_map(scores: DataFrame, aliases: DataFrame, regions: DataFrame) ->
     their rows), then kept only where the catalogue has the region."""
     named = apply_aliases(scores.select("state", "score"), aliases)
     g = named.groupBy("state").agg(F.avg("score").alias("mean_score"), F.count(F.lit(1)).alias("rows"))
-    names = small_side(region_names(regions))
+    names = region_names(regions)
     return g.join(names, g["state"] == names["region"], "left_semi")
 
 

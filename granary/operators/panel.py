@@ -54,16 +54,6 @@ def current_panel(feed: DataFrame) -> DataFrame:
     return latest_per_grain(trim_state(feed.select(*PANEL_COLUMNS)))
 
 
-def upsert_current(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of landed rows into a current panel.
-
-    Taking the latest per grain over both is associative, commutative and
-    idempotent, so batches may come in any order and a repeated batch changes
-    nothing.
-    """
-    return latest_per_grain(current.select(*PANEL_COLUMNS).unionByName(trim_state(batch.select(*PANEL_COLUMNS))))
-
-
 def with_measures(df: DataFrame) -> DataFrame:
     """Add leakage_pct, offtake_pct (2 dp), per_hh_offtake (4 dp) and over_withdrawal.
 

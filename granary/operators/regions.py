@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.text import strip_ws
-from granary.operators.joins import small_side
 
 
 def region_names(regions: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def apply_aliases(df: DataFrame, aliases: DataFrame, column: str = "state", out:
     table is assumed to hold each alias once.
     """
     out = out or column
-    amap = small_side(aliases.select(F.col("alias").alias("_alias"), F.col("canonical").alias("_canonical")))
+    amap = aliases.select(F.col("alias").alias("_alias"), F.col("canonical").alias("_canonical"))
     joined = df.join(amap, df[column] == amap["_alias"], "left")
     return joined.withColumn(out, F.coalesce(F.col("_canonical"), F.col(column))).drop("_alias", "_canonical")
 
@@ -40,7 +39,7 @@ def canonical_state_names(panel: DataFrame, aliases: DataFrame) -> DataFrame:
 def unmatched_regions(canonical: DataFrame, regions: DataFrame) -> DataFrame:
     """Canonical names with no region in the catalogue, and their panel rows."""
     per_name = canonical.groupBy(F.col("canonical").alias("state")).agg(F.sum("rows").alias("rows"))
-    names = small_side(region_names(regions))
+    names = region_names(regions)
     return per_name.join(names, per_name["state"] == names["region"], "left_anti")
 
 
@@ -48,5 +47,5 @@ def known_region_rows(panel: DataFrame, aliases: DataFrame, regions: DataFrame)
     """Panel rows, state replaced by its canonical name, whose name is a catalogue
     region; a region split over several features does not multiply rows."""
     canon = apply_aliases(panel.withColumn("state", strip_ws("state")), aliases)
-    names = small_side(region_names(regions))
+    names = region_names(regions)
     return canon.join(names, canon["state"] == names["region"], "left_semi")

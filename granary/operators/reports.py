@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from granary.functions.text import name_key, strip_ws
-from granary.operators.joins import small_side
 
 YEARS = (2017, 2018, 2019)
 DEFAULT_HOUSEHOLDS = 50000.0
@@ -194,7 +193,7 @@ def attach_households(totals: DataFrame, households: DataFrame, default: float =
     Adds ``hh_total`` (``default`` when unmatched or null) and ``matched``.  A state
     matching several survey rows gets one row per match.
     """
-    hh = small_side(household_totals(households).withColumn("_hit", F.lit(True)))
+    hh = household_totals(households).withColumn("_hit", F.lit(True))
     joined = totals.join(hh, on="state", how="left")
     return joined.select(
         *totals.columns,
@@ -254,7 +253,7 @@ def missing_household_states(harmonised_with_flags: DataFrame, households: DataF
     spelling that equals them after trimming and lower-casing (smallest in byte
     order), or null."""
     missing = harmonised_with_flags.filter("hh_defaulted").select("state").distinct()
-    spellings = small_side(
+    spellings = (
         households.select(F.col("state").alias("spelling"))
         .filter(F.col("spelling").isNotNull())
         .withColumn("_k", name_key("spelling"))

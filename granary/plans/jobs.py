@@ -7,6 +7,7 @@ Jobs write to paths the caller gives and return what they wrote, read back.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
@@ -19,12 +20,13 @@ from pyspark.sql import types as T
 from granary.functions.vectors import distance_to_assigned
 from granary.operators import clustering, dashboard, forecasting
 from granary.operators.expansion import build_panel
+from granary.operators.history import versions
 from granary.operators.panel import latest_per_grain, quarantined_rows, trim_state
 from granary.operators.quality import validate_feed
 from granary.operators.sampling import bernoulli_sample
 from granary.operators.scoring import approx_threshold, flag
 from granary.session import cut_lineage
-from granary.sources.schemas import CLEAN_SCHEMA, PANEL_COLUMNS, PANEL_SCHEMA
+from granary.sources.schemas import CLEAN_SCHEMA, GRAIN, PANEL_COLUMNS, PANEL_SCHEMA
 from granary.sources.sinks import export_csv, write_parquet
 from granary.sources.versioned import committed_versions, read_months, write_months
 
@@ -36,52 +38,50 @@ def ingest_panel(feed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 
     Rows are written once, partitioned by ``status``: ``status=landed`` holds every
     passing row unchanged (copies and re-sends kept), ``status=quarantined`` the
-    failing rows with their ``reason``.  Returns (landed, quarantined) read back.
+    failing rows with their ``reason``.  Returns (landed, quarantined) read back; either
+    may be empty.
     """
     checked = validate_feed(feed).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("landed")).otherwise(F.lit("quarantined"))
     )
     checked.write.mode("overwrite").partitionBy("status").parquet(path)
     spark = feed.sparkSession
-    landed = spark.read.schema(PANEL_SCHEMA).parquet(f"{path}/status=landed")
-    quarantined = None
-    if _exists(spark, f"{path}/status=quarantined"):
-        schema = T.StructType(PANEL_SCHEMA.fields + [T.StructField("reason", T.StringType())])
-        quarantined = spark.read.schema(schema).parquet(f"{path}/status=quarantined")
-    return landed, quarantined
+    fields = [*PANEL_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())]
+    written = spark.read.schema(T.StructType(fields)).parquet(path)
+    landed = written.where("status = 'landed'").select(*PANEL_COLUMNS)
+    return landed, written.where("status = 'quarantined'").drop("status")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _merge_by_period(batch: DataFrame, table: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Write ``merge`` of the stored and the new rows, for the periods (12 running months)
+    that the batch touches.  A row's month never changes, so other periods stay as they are."""
+    spark = batch.sparkSession
+    rows = trim_state(batch.select(*PANEL_COLUMNS))
+    if committed_versions(spark, table):
+        firsts = rows.groupBy(F.floor((F.col("month") - 1) / 12)).agg(F.min("month").alias("m")).collect()
+        stored = read_months(spark, table, PANEL_SCHEMA, {r["m"] for r in firsts})
+        rows = stored.unionByName(rows)
+    write_months(merge(rows), table)
 
 
-_MAX_PERIODS = 10_000
+def merge_history(batch: DataFrame, table: str) -> DataFrame:
+    """Merge landed rows into the table of all versions at ``table``; returns all of it.
+
+    Landing the same rows again, or in another order, leaves the same versions.
+    """
+    _merge_by_period(batch, table, versions)
+    fields = [*PANEL_SCHEMA.fields, T.StructField("version", T.IntegerType()), T.StructField("valid_to", T.TimestampType())]
+    return read_months(batch.sparkSession, table, T.StructType(fields))
 
 
 def upsert_current_table(batch: DataFrame, table: str) -> DataFrame:
     """Merge landed rows into the current-panel table at ``table`` by grain.
 
-    Only the periods (12 running months) holding the batch's months are read and
-    rewritten (a grain's month never changes, so the merge is local to a period);
-    other periods stay as they are.
     The merge keeps the latest landing per grain, so re-running with the same rows
     leaves the content unchanged.  Returns the whole table as it now stands.
     """
-    spark = batch.sparkSession
-    trimmed = trim_state(batch.select(*PANEL_COLUMNS))
-    if committed_versions(spark, table):
-        # One representative month per period the batch touches (bounded; if a dirty
-        # batch spans more periods than that, every period is read).
-        firsts = trimmed.groupBy(F.floor((F.col("month") - 1) / 12)).agg(F.min("month").alias("m"))
-        found = firsts.limit(_MAX_PERIODS + 1).collect()
-        months = {r["m"] for r in found} if len(found) <= _MAX_PERIODS else None
-        merged = latest_per_grain(read_months(spark, table, PANEL_SCHEMA, months).unionByName(trimmed))
-    else:
-        merged = latest_per_grain(trimmed)
-    write_months(merged.select(*PANEL_COLUMNS), table)
-    return read_months(spark, table, PANEL_SCHEMA)
+    _merge_by_period(batch, table, lambda rows: latest_per_grain(rows).select(*PANEL_COLUMNS))
+    return read_months(batch.sparkSession, table, PANEL_SCHEMA)
 
 
 def read_current_table(spark: SparkSession, table: str) -> DataFrame:
@@ -146,7 +146,7 @@ def compare_clusterers(sample: DataFrame, k: int = 6, max_iter: int = 8, seed: i
 
     def fit_one(item):
         name, make = item
-        model = clustering.fit_clusterer(sample, make(k, max_iter, seed), pre)
+        model = PipelineModel(stages=[*pre.stages, make(k, max_iter, seed).fit(feats)])
         arr, xs = clustering.feature_columns(model.stages[-1].transform(feats))
         sil = clustering.silhouette(arr, xs, "cluster").first()["silhouette"]
         return name, float(sil) if sil is not None else float("nan"), len(model.stages[-1].clusterCenters()), model
@@ -224,8 +224,8 @@ def save_models(path: str, clusterer: PipelineModel, forecaster: PipelineModel,
 
 
 def load_models(spark: SparkSession, path: str) -> tuple[PipelineModel, PipelineModel, float | None]:
-    clusterer = PipelineModel.load(f"{path}/clusterer")
-    forecaster = PipelineModel.load(f"{path}/forecaster")
+    clusterer = PipelineModel.read().session(spark).load(f"{path}/clusterer")
+    forecaster = PipelineModel.read().session(spark).load(f"{path}/forecaster")
     raw = spark.read.text(f"{path}/threshold").first()["value"]
     return clusterer, forecaster, json.loads(raw)["threshold"]
 
@@ -253,6 +253,30 @@ def score_panel(clean: DataFrame, models: str, out: str, q: float = 0.95, rel_er
     return spark.read.parquet(out)
 
 
+def train_on_past(clean: DataFrame, models: str, cutoff: int = 80, q: float = 0.95, seed: int = 42) -> None:
+    """Fit a clusterer and a forecaster on all rows up to month ``cutoff`` and save them
+    with the threshold above which a row of those months counts as unusual."""
+    train = cut_lineage(clean.where(F.col("month") <= cutoff))
+    if train.isEmpty():
+        raise ValueError(f"no training rows with month <= {cutoff}")
+    clusterer = clustering.fit_clusterer(train, clustering.kmeans(seed=seed))
+    forecaster = forecasting.fit_forecaster(train, forecasting.gbt(seed=seed))
+    scored = model_scores(PipelineModel(stages=clusterer.stages[:-1]).transform(train), clusterer)
+    save_models(models, clusterer, forecaster, approx_threshold(scored, "anomaly_score", q, 0.001))
+
+
+def score_with_saved(clean: DataFrame, models: str, out: str) -> DataFrame:
+    """Score rows with saved models and their saved threshold, fitting nothing.
+
+    A row's result does not depend on the other rows.  Replaces the table at ``out``.
+    """
+    clusterer, forecaster, threshold = load_models(clean.sparkSession, models)
+    scored = score_rows(clean, clusterer, forecaster).withColumn("threshold", F.lit(threshold).cast("double"))
+    columns = [*GRAIN, "cluster", "anomaly_score", "prediction", "threshold", "is_anomaly"]
+    write_parquet(flag(scored, "anomaly_score", threshold).select(*columns), out)
+    return clean.sparkSession.read.parquet(out)
+
+
 # ---------------------------------------------------------------- report
 
 def risk_report(

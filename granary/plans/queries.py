@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.operators import clustering, dashboard, expansion, forecasting, quality, regions, reports
+from granary.operators import clustering, dashboard, expansion, forecasting, history, quality, regions, reports
 from granary.operators.features import fit_scale, scale_factor_table, scaled_columns
 from granary.operators.panel import (
     clean_panel as _clean_panel,
@@ -17,10 +17,12 @@ from granary.operators.panel import (
     month_split as _month_split,
     with_measures,
 )
+from granary.operators.reconciliation import reconcile
 from granary.operators.sampling import bernoulli_sample, sample_rows
 from granary.operators.scoring import approx_threshold, commodity_mean_scores, reference_scores as _reference_scores
 from granary.plans import jobs
 from granary.session import cut_lineage, run_folder
+from granary.sources import exports
 from granary.sources.schemas import COMMODITIES, GRAIN
 from granary.sources.tables import Tables
 
@@ -326,8 +328,7 @@ def group_mean_forecast_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return forecasting.rmse_of(forecasting.group_mean_predictions(train, test))
 
 
-def _chosen_forecaster(spark: SparkSession, folder: str, out: str | None = None):
-    sample = _sample(spark, folder)
+def _chosen_forecaster(sample: DataFrame, out: str | None = None):
     rows, fitted, test = jobs.compare_forecasters(sample)
     best = clustering.pick_best([(n, r) for n, r, _ in rows], higher_is_better=False)
     if out is not None:
@@ -338,7 +339,7 @@ def _chosen_forecaster(spark: SparkSession, folder: str, out: str | None = None)
 
 
 def choose_forecaster(spark: SparkSession, folder: str) -> DataFrame:
-    rows, best, _ = _chosen_forecaster(spark, folder, run_folder(spark, "choose_forecaster"))
+    rows, best, _ = _chosen_forecaster(_sample(spark, folder), run_folder(spark, "choose_forecaster"))
     data = [(n, r, t, n == best) for n, r, t in rows]
     return spark.createDataFrame(data, "model string, rmse double, test_rows bigint, chosen boolean")
 
@@ -371,21 +372,18 @@ def save_and_reload_models(spark: SparkSession, folder: str) -> DataFrame:
     after = jobs.score_rows(clean, c2, f2)
     after = after.select(*KEY, *[F.col(c).alias(c + "_reloaded") for c in ("cluster", "anomaly_score", "prediction")])
     both = before.join(after, on=KEY, how="full")
-    parts = []
+    found = []
     for c in ("cluster", "anomaly_score", "prediction"):
         a, b = F.col(c).cast("double"), F.col(c + "_reloaded").cast("double")
-        parts.append(
-            both.agg(
+        found.append(
+            F.struct(
                 F.lit(c).alias("output"),
                 F.count(F.lit(1)).alias("rows"),
                 F.count_if(~a.eqNullSafe(b)).alias("differing"),
                 F.coalesce(F.max(F.abs(a - b)), F.lit(0.0)).alias("max_abs_diff"),
             )
         )
-    out_df = parts[0]
-    for p in parts[1:]:
-        out_df = out_df.unionByName(p)
-    return out_df
+    return both.agg(F.array(*found).alias("found")).select(F.inline("found"))
 
 
 # ------------------------------------------------------------ scores and reports
@@ -440,16 +438,16 @@ def flag_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.flag_label_agreement(_scores(spark, folder))
 
 
-def _test_predictions(spark: SparkSession, folder: str, clean: DataFrame) -> DataFrame:
-    _, _, model = _chosen_forecaster(spark, folder)
+def _test_predictions(clean: DataFrame) -> DataFrame:
+    _, _, model = _chosen_forecaster(cut_lineage(bernoulli_sample(clean, 0.25, 42)))
     return forecasting.predict(model, clean.filter(F.col("month") > 80))
 
 
 def forecast_vs_actual(spark: SparkSession, folder: str, state: str = "All") -> DataFrame:
     """Mean actual against mean forecast offtake per test month, using the
     forecaster chosen on the training sample."""
-    clean = _clean(spark, folder)
-    return dashboard.forecast_vs_actual(_test_predictions(spark, folder, clean), state)
+    clean = cut_lineage(_clean(spark, folder))
+    return dashboard.forecast_vs_actual(_test_predictions(clean), state)
 
 
 def risk_report(spark: SparkSession, folder: str, state: str = "All") -> DataFrame:
@@ -457,7 +455,7 @@ def risk_report(spark: SparkSession, folder: str, state: str = "All") -> DataFra
     t = _tables(spark, folder)
     clean = cut_lineage(_clean(spark, folder))
     scores = _reference_scores(clean)
-    tables = jobs.risk_report(scores, _test_predictions(spark, folder, clean), t.aliases(), t.regions(), state)
+    tables = jobs.risk_report(scores, _test_predictions(clean), t.aliases(), t.regions(), state)
     return jobs.report_lines(tables)
 
 
@@ -472,7 +470,7 @@ def run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     stages.append(("build_panel", built.count()))
     landed, quarantined = jobs.ingest_panel(t.panel(), out + "/landed")
     stages.append(("ingest_panel", landed.count()))
-    stages.append(("quarantine_feed", quarantined.count() if quarantined is not None else 0))
+    stages.append(("quarantine_feed", quarantined.count()))
     current = jobs.upsert_current_table(landed, out + "/current")
     stages.append(("current_panel", current.count()))
     clean = cut_lineage(_clean_panel(current))
@@ -490,6 +488,47 @@ def run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(i + 1, s, n) for i, (s, n) in enumerate(stages)], "step int, stage string, rows bigint")
 
 
+# ------------------------------------------------------------ history and monitoring
+
+def panel_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed version of each panel row with the time it was valid."""
+    return jobs.merge_history(_tables(spark, folder).panel(), run_folder(spark, "panel_history"))
+
+
+def over_withdrawal_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Districts that draw more than their allocation month after month."""
+    return history.over_withdrawal_runs(_clean(spark, folder))
+
+
+def model_input_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model input has moved since the training months."""
+    return history.input_drift(cut_lineage(_clean(spark, folder)))
+
+
+def reconcile_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each published figure the panel accounts for."""
+    t = _tables(spark, folder)
+    return reconcile(_current(spark, folder), t.report_a(), t.report_b())
+
+
+def harmonise_reports_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The harmonised state-year totals, straight from the delimited exports."""
+    files = _tables(spark, folder).read("report_exports")
+    return reports.harmonise(
+        exports.report_from_export(files, "state_report_a.csv"),
+        exports.report_from_export(files, "state_report_b.csv"),
+        exports.survey_from_export(files, "household_survey.csv"),
+    )
+
+
+def score_unseen_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the months up to 80, then score the later ones with what was saved."""
+    out = run_folder(spark, "score_unseen_months")
+    clean = cut_lineage(_clean(spark, folder))
+    jobs.train_on_past(clean, out + "/models")
+    return jobs.score_with_saved(clean.where("month > 80"), out + "/models", out + "/scores")
+
+
 # ------------------------------------------------------------ streaming
 
 PANEL_FILE = "distribution_panel.parquet"
@@ -554,9 +593,9 @@ def stream_score_panel(spark: SparkSession, folder: str) -> DataFrame:
     from granary.streaming import jobs as S
 
     out = run_folder(spark, "stream_score_panel")
-    trained = jobs.train_models(cut_lineage(_clean(spark, folder)), out + "/train")
+    jobs.train_models(cut_lineage(_clean(spark, folder)), out + "/train")
     _run(S.start_score(_feed(spark, folder), out + "/train/models", out + "/scores", out + "/checkpoint"))
-    return S.read_scores(spark, out + "/scores", trained.threshold)
+    return S.read_scores(spark, out + "/scores")
 
 
 # ------------------------------------------------------------ detector evaluation

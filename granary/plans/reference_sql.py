@@ -139,6 +139,29 @@ SELECT state, district, commodity, min(month) AS first_month, max(month) AS last
   count(DISTINCT month) AS months, max(month) - min(month) + 1 - count(DISTINCT month) AS missing
 FROM current GROUP BY state, district, commodity"""
 
+PANEL_HISTORY = f"""WITH {_TRIMMED}, landed AS (SELECT DISTINCT {_PANEL_COLS} FROM trimmed)
+SELECT {_PANEL_COLS}, (row_number() OVER w)::INTEGER AS version, lead(ingested_at) OVER w AS valid_to
+FROM landed WINDOW w AS (PARTITION BY state, district, month, commodity ORDER BY ingested_at)"""
+
+OVER_WITHDRAWAL_RUNS = f"""WITH {_CLEAN},
+over AS (SELECT *, month - row_number() OVER (PARTITION BY state, district, commodity ORDER BY month) AS island
+         FROM clean WHERE over_withdrawal = 1)
+SELECT state, district, commodity, min(month) AS first_month, max(month) AS last_month,
+       (max(month) - min(month) + 1)::INTEGER AS months, sum(offtake - allocation) AS excess
+FROM over GROUP BY state, district, commodity, island"""
+
+_INPUT_VALUES = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {c}::DOUBLE AS x, month <= 80 AS early FROM clean" for c in _MODEL_INPUTS if c != "month"
+)
+MODEL_INPUT_DRIFT = f"""WITH {_CLEAN}, v AS ({_INPUT_VALUES}),
+shares AS (SELECT feature, x, early,
+    count(*) FILTER (early) OVER upto / nullif(count(*) FILTER (early) OVER whole, 0) AS early_share,
+    count(*) FILTER (NOT early) OVER upto / nullif(count(*) FILTER (NOT early) OVER whole, 0) AS later_share
+  FROM v WINDOW upto AS (PARTITION BY feature ORDER BY x), whole AS (PARTITION BY feature))
+SELECT feature, avg(x) FILTER (early) AS train_mean, avg(x) FILTER (NOT early) AS later_mean,
+       max(abs(early_share - later_share)) AS drift
+FROM shares GROUP BY feature"""
+
 _DELAY = (
     "(epoch_us(ingested_at) - epoch_us(make_timestamp((2019 + month // 12)::BIGINT, (month % 12 + 1)::BIGINT, 1, 0, 0, 0)))"
     " / 86400000000.0"
@@ -418,6 +441,10 @@ WHERE norm IN (SELECT norm FROM spellings GROUP BY norm HAVING count(*) >= 2)"""
 def all_sql() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
+        "panel_history": PANEL_HISTORY,
+        "over_withdrawal_runs": OVER_WITHDRAWAL_RUNS,
+        "model_input_drift": MODEL_INPUT_DRIFT,
+        "harmonise_reports_csv": HARMONISE_REPORTS,
         "clean_state_report": CLEAN_STATE_REPORT,
         "parse_state_report": PARSE_STATE_REPORT,
         "merge_report_sources": MERGE_REPORT_SOURCES,

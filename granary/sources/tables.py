@@ -51,10 +51,22 @@ class Tables:
 
 
 def read_panel_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet panel with the declared schema (columns in declared order)."""
+    """Read a Parquet panel with the declared schema (columns in declared order).
+
+    Fails when the files lack a declared column or hold it as another type.
+    """
+    check_panel_columns(spark.read.parquet(path).schema)
     return spark.read.schema(PANEL_SCHEMA).parquet(path).select(*PANEL_COLUMNS)
 
 
+def check_panel_columns(found: T.StructType) -> None:
+    """Raise an error that names the declared panel columns missing or typed differently."""
+    types = {f.name: f.dataType for f in found}
+    wrong = [f"{f.name} {f.dataType.simpleString()}" for f in PANEL_SCHEMA if types.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"the panel feed lacks these columns or holds them as other types: {', '.join(wrong)}")
+
+
 def read_panel_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headered panel CSV file set with a declared schema (no inference)."""
     return (

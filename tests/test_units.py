@@ -235,14 +235,41 @@ def test_panel_build_statistics(spark):
     assert abs(ratios["Alpha"] - 0.9) < 0.01 and abs(ratios["Beta"] - 1.05) < 0.01
 
 
-def test_row_numbers_match_in_both_modes(spark):
+def test_row_numbers_follow_the_order_over_many_partitions(spark):
     from granary.operators.ranking import number_rows
 
-    df = spark.range(3000).select((F.col("id") * 7919 % 3001).alias("k"), (F.col("id") % 5).alias("g"))
-    order = [F.col("g").desc(), F.col("k")]
-    small = {(r.k, r.rank) for r in number_rows(df, order).collect()}
-    large = {(r.k, r.rank) for r in number_rows(df.repartition(6), order, single_task_rows=10).collect()}
-    assert small == large and {r for _, r in small} == set(range(1, 3001))
+    df = spark.range(60_000).select(
+        (F.col("id") * 7919 % 60_013).alias("k"), (F.col("id") % 5).alias("g"), F.uuid().alias("extra")
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        got = number_rows(df.repartition(6), [F.col("g").desc(), F.col("k")]).select("g", "k", "rank").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = sorted(((r.g, r.k) for r in got), key=lambda r: (-r[0], r[1]))
+    assert [(r.g, r.k) for r in sorted(got, key=lambda r: r.rank)] == want
+    assert sorted(r.rank for r in got) == list(range(1, 60_001))
+
+
+def test_silhouette_of_many_labels(spark):
+    from granary.operators.clustering import silhouette
+
+    df = spark.range(600).select((F.col("id") % 150).alias("g"), (F.col("id") % 150 * 10.0 + F.col("id") / 600).alias("x"))
+    r = silhouette(df, [F.col("x")], "g").first()
+    assert r.rows == 600 and 0.98 < r.silhouette < 1
+
+
+def test_sums_keep_huge_and_tiny_amounts(spark):
+    from granary.functions.numeric import exact_sum
+
+    def total(*values):
+        df = spark.createDataFrame([(v,) for v in values], "v double")
+        return df.agg(exact_sum("v").alias("t")).first().t
+
+    assert total(1e33, 1e33, None) == 2e33
+    assert total(2e-9, 1e-9, float("nan")) == pytest.approx(3e-9)
+    assert total(0.1, 0.2, 0.3) == 0.6
+    assert total(None, float("inf")) is None
 
 
 def test_score_threshold_modes(spark):
