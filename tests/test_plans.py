@@ -29,8 +29,8 @@ def test_current_panel_limits_groups_before_the_shuffle(tables):
 def test_scoring_stays_in_the_jvm(tables):
     scored = commodity_mean_scores(clean_panel(current_panel(tables.panel())), materialise=False)
     plan = _plan(scored)
-    # Centres are a handful of vectors looked up from a literal map: no join, no Python.
-    assert "Python" not in plan and "Join" not in plan
+    # Centres are joined by commodity, however many there are.
+    assert "Python" not in plan and "NestedLoop" not in plan and "Cartesian" not in plan
 
 
 def test_top_k_is_not_a_global_sort(tables):
