@@ -13,12 +13,13 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import islice
 from unicodedata import is_normalized
 
 import regex
 from pyspark import TaskContext
 
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 300_000
 _BOUNDARY = re.compile(r" (?=\S)")
 _encoders: dict[tuple, object] = {}
 
@@ -70,6 +71,11 @@ def per_process(kind: Callable, *args):
     return _encoders[key]
 
 
+def release() -> None:
+    """Drop the objects kept in this worker; later stages of a job run in the same processes."""
+    _encoders.clear()
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering each distinct chunk.
 
@@ -118,10 +124,10 @@ class Encoder:
 
     def values(self, texts: list[str]) -> Iterator[list]:
         """For each text, what is remembered of its chunks, in order."""
-        if len(self.chunks) > REMEMBERED_CHUNKS:
-            self.chunks.clear()
-        if len(self.words) > REMEMBERED_CHUNKS:
-            self.words.clear()
+        for known in (self.chunks, self.words):
+            if len(known) > REMEMBERED_CHUNKS:  # those met last go: common ones come early
+                for text in list(islice(reversed(known), len(known) // 2)):
+                    del known[text]
         for text in texts:
             if any(s in text for s in self.special):
                 yield [self.describe(self._whole(text))]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm.encoding import Encoder, per_process, read_tokenizer
+from granary.llm.encoding import Encoder, per_process, read_tokenizer, release
 from granary.llm.shipping import context_with_package
 from granary.llm.words import slices
 from granary.session import cut_lineage
@@ -102,6 +102,7 @@ def pack(pieces: DataFrame, size: int, per_group: int = SEQUENCES_PER_GROUP) ->
                            F.lit(0).cast("long").alias("gap"), F.lit(0).cast("long").alias("used")).schema
 
     def pack_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        release()
         lengths = rows["length"].to_numpy()
         bins, offsets, used = best_fit(lengths, size)
         gap = used - fewest_bins(lengths, size)
