@@ -71,7 +71,10 @@ class MetricTree:
         )
 
     def search(self, own_id: int, query: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """``(ids, scores)`` of the ``most`` highest inner products, ties to smaller ids."""
+        """``(ids, scores)`` of the ``most`` ids of highest inner product, ties to smaller ids.
+
+        An id held by several rows counts once, with its highest product.
+        """
         point = np.append(query, 0.0)
         length = float(query @ query) + self.reach
         ids, scores, limit = np.zeros(0, np.int64), np.zeros(0), np.inf
@@ -95,7 +98,8 @@ class MetricTree:
             better = (self.ids[rows] != own_id) & ((found >= scores[-1]) if len(scores) >= most else True)
             if better.any():
                 ids, scores = np.append(ids, self.ids[rows[better]]), np.append(scores, found[better])
-                order = np.lexsort((ids, -scores))[:most]
+                order = np.lexsort((ids, -scores))
+                order = order[np.sort(np.unique(ids[order], return_index=True)[1])][:most]
                 ids, scores = ids[order], scores[order]
                 if len(scores) == most:
                     limit = float(np.sqrt(max(0.0, length - 2 * scores[-1])))
@@ -127,11 +131,12 @@ def _by_size(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
 
 
 def highest_products(vectors: DataFrame, queries: DataFrame, most: int = 5, scale: int = 256) -> DataFrame:
-    """``query_id, rank, vec_id, score``: for each query the ``most`` rows of highest inner product.
+    """``query_id, rank, vec_id, score``: for each query the ``most`` ids of highest inner product.
 
-    Both tables have ``vec_id, embedding``.  A row is no answer to its own id; vectors of another
+    Both tables have ``vec_id, embedding``.  An id held by several rows is one answer, with its
+    highest product.  A row is no answer to its own id; vectors of another
     length than the query's, and vectors that are null, empty or hold a null or non-finite
-    component, take no part.  Ties go to the smaller id; if there are fewer rows, all are given.
+    component, take no part.  Ties go to the smaller id; if there are fewer ids, all are given.
     Scores must stay below 2**53 to be exact.
     """
     spark = vectors.sparkSession
@@ -159,7 +164,8 @@ def highest_products(vectors: DataFrame, queries: DataFrame, most: int = 5, scal
 
         found = found.unionByName(rows.mapInArrow(search, schema))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
