@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -197,30 +198,57 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     at least 0.8, or 0.6 if the answer is there too.  Items under five words and null texts match
     nothing; repeated rows are reported each; empty tables give an empty result.
     """
-    spark = docs.sparkSession
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(benchmark.dtypes)['item_id']}, share double"
+    found = docs.sparkSession.createDataFrame([], schema)
+    for items in _passes(benchmark):
+        found = found.unionByName(_search(docs, items, schema))
+    return found
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` in which ``contaminated`` finds no item, with all their columns.
+
+    Each row is judged by its own text, so rows without an id are cleaned too.
+    """
+    kept = docs
+    for items in _passes(benchmark):
+        shared = _shared_space(docs, items)
+
+        def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(len(batch), bool)
+                clean[[r for r, _, _ in matches(shared.value, batch["text"])]] = False
+                yield batch.filter(pa.array(clean))
+
+        kept = kept.mapInArrow(keep, docs.schema)
+    return kept
+
+
+def _passes(benchmark: DataFrame) -> Iterator[list[Item]]:
+    """The items long enough to search for, in parts of bounded size: each is broadcast."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     benchmark = benchmark.select("item_id", "text", answer.cast("string").alias("answer")).where("text is not null").distinct()
-    doc_kind, item_kind = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
-    schema = f"doc_id {doc_kind}, item_id {item_kind}, share double"
-    found = spark.createDataFrame([], schema)
     passes = -(-benchmark.count() // ITEMS_PER_PASS)
-    for k in range(passes):  # each pass broadcasts a bounded part of the benchmark
+    for k in range(passes):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
         items = [Item(r.item_id, words_of(r.text).tolist(), frozenset(words_of(r.answer or "").tolist())) for r in part]
         items = [i for i in items if len(i.words) >= SHORTEST_ITEM]
         if items:
-            found = found.unionByName(_search(docs, items, schema))
-    return found
+            yield items
 
 
-def _search(docs: DataFrame, items: list[Item], schema: str) -> DataFrame:
+def _shared_space(docs: DataFrame, items: list[Item]) -> Broadcast:
     space = latent_space(docs, items)
     rarity = np.linalg.norm(space.projection, axis=1)
     for item in items:
         if not item.answer:
             rare = sorted(set(item.words), key=lambda w: (-rarity[np.searchsorted(space.terms, np.uint64(w))], w))
             item.answer = frozenset(rare[: -(-len(rare) // 5)])
-    shared = context_with_package(docs.sparkSession).broadcast(space)
+    return context_with_package(docs.sparkSession).broadcast(space)
+
+
+def _search(docs: DataFrame, items: list[Item], schema: str) -> DataFrame:
+    shared = _shared_space(docs, items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

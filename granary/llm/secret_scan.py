@@ -113,12 +113,18 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every credential in ``text`` replaced by ``[secret]``; no row is dropped."""
-    secrets = find_secrets(docs).where("doc_id is not null").groupBy("doc_id").agg(F.collect_set("secret").alias("_secrets"))
+    """``docs`` with every credential in ``text`` replaced by ``[secret]``; no row is dropped.
+
+    Findings are joined back by a digest of the id and the text, so rows without an id are masked too.
+    """
+    digest = F.unhex(F.sha2(F.concat_ws(" ", F.col("doc_id").cast("string"), "text"), 256))
+    keyed = docs.withColumn("_row", F.when(F.col("text").isNotNull(), digest))
+    found = find_secrets(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    secrets = found.groupBy(F.col("doc_id").alias("_row")).agg(F.collect_set("secret").alias("_secrets"))
     longest_first = F.reverse(F.array_sort(F.transform("_secrets", lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))))
     masked = F.aggregate(longest_first, F.col("text"), lambda text, s: F.replace(text, s["s"], F.lit(MASK)))
     text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked)
-    return docs.join(secrets, "doc_id", "left").withColumn("text", text).select(*docs.columns)
+    return keyed.join(secrets, "_row", "left").withColumn("text", text).select(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
