@@ -2,15 +2,16 @@
 
 Passages are TF-IDF vectors over the words of the benchmark, weighted by how rare each word is in
 the whole corpus.  A randomised singular value decomposition gives a space of few dimensions;
-overlapping windows of every document are compared with all passages there.  Pairs with a high
-cosine are checked by the longest common subsequence of their words, and looser matches also by
-the item's answer.
+overlapping windows of every document, about as long as the passages, are compared with them there.
+Pairs with a high cosine, and texts that hold the rarest five words in a row of an item, are checked
+by the longest common subsequence of their words, and looser matches also by the item's answer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm.shipping import context_with_package
-from granary.llm.words import hashed_words, words_of
+from granary.llm.words import Words, hashed_runs, hashed_words, words_of
 
 RANK = 128
-STEP = 32  # a window is two steps
+STEPS = (8, 16, 32)  # a window is two steps; a passage takes the least step that it fits in, or the last
 LEAST_COSINE = 0.5
 SURE_SHARE, LOOSE_SHARE = 0.8, 0.6
 SHORTEST_ITEM = 5
@@ -30,6 +31,8 @@ ITEMS_PER_PASS = 5_000
 SLICE = 256 << 10
 PARTS = 4
 
+Passage = tuple[int, np.ndarray, np.ndarray]  # its item, its terms and their weights
+
 
 @dataclass
 class Item:
@@ -44,17 +47,34 @@ class Item:
 
 
 @dataclass
-class Space:
-    """Benchmark passages in the latent space."""
+class Part:
+    """Passages of about one length in a latent space."""
 
-    terms: np.ndarray  # sorted word hashes
-    projection: np.ndarray  # terms + 1 x rank, zeros for other words
+    step: int
+    place: np.ndarray  # the row of each term in the projection
+    projection: np.ndarray  # terms of these passages + 1 x rank, zeros for other words
     passages: np.ndarray  # unit vectors
     owner: np.ndarray  # the item of each passage
+
+
+@dataclass
+class Space:
+    """What texts are compared with."""
+
+    terms: np.ndarray  # sorted word hashes
+    weights: np.ndarray
+    parts: list[Part]
     items: list[Item]
 
     def __post_init__(self):
-        self.counts = self.projection.any(axis=1)
+        """Choose the rarest run of each item; every copy of the item holds it."""
+        runs = []
+        for item in self.items:
+            words = np.array(item.words, np.uint64)
+            weights = np.convolve(self.weights[term_places(self.terms, words)], np.ones(SHORTEST_ITEM), "valid")
+            runs.append(hashed_runs(words, SHORTEST_ITEM)[weights.argmax()])
+        self.run_owner = np.argsort(np.array(runs, np.uint64), kind="stable")
+        self.runs = np.array(runs, np.uint64)[self.run_owner]
 
 
 def term_places(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -66,8 +86,7 @@ def term_places(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def word_weights(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
     """The cube of the log of one over each term's share of all words in ``docs``.
 
-    Cubed, since a window repeats the words of every text many times over; words under a
-    twentieth of the largest weight count nothing.
+    Cubed, since a window repeats the words of every text many times over.  No weight is zero.
     """
     shared = context_with_package(docs.sparkSession).broadcast(terms)
 
@@ -82,8 +101,7 @@ def word_weights(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
     table = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     counts = np.ones(len(terms) + 1)
     counts[table["term"].to_numpy()] += table["n"].to_numpy()
-    weights = np.log(1 + counts.sum() / counts[:-1]) ** 3
-    return np.where(weights >= weights.max() / 20, weights, 0.0)
+    return np.log(1 + counts.sum() / counts[:-1]) ** 3
 
 
 def randomised_svd(spark: SparkSession, rows: list[tuple[list[int], list[float]]], width: int, rank: int) -> np.ndarray:
@@ -116,23 +134,43 @@ def randomised_svd(spark: SparkSession, rows: list[tuple[list[int], list[float]]
 
 
 def latent_space(docs: DataFrame, items: list[Item]) -> Space:
-    """Place the items' passages in a latent space weighted by the corpus."""
+    """Place the items' passages in latent spaces weighted by the corpus."""
     terms = np.unique(np.array([w for i in items for w in i.words], np.uint64))
     weights = word_weights(docs, terms)
-    owner, rows = [], []
+    passages: dict[int, list[Passage]] = {}
     for k, item in enumerate(items):
         places = term_places(terms, np.array(item.words, np.uint64))
-        cuts = max(1, round(len(places) / (1.5 * STEP)))
+        cuts = max(1, round(len(places) / (1.5 * STEPS[-1])))
         for part in np.array_split(places, cuts):
             found, counts = np.unique(part, return_counts=True)
             row = counts * weights[found]
-            owner.append(k)
-            rows.append((found.tolist(), (row / max(np.linalg.norm(row), 1e-12)).tolist()))
-    vectors = randomised_svd(docs.sparkSession, rows, len(terms), RANK)
-    passages = np.array([np.array(w) @ vectors[t] for t, w in rows])
-    passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-12)
-    projection = np.vstack([vectors * weights[:, None], np.zeros((1, vectors.shape[1]))])
-    return Space(terms, projection.astype(np.float32), passages.astype(np.float32), np.array(owner), items)
+            step = next((s for s in STEPS if len(part) <= s), STEPS[-1])
+            passages.setdefault(step, []).append((k, found, row / np.linalg.norm(row)))
+    parts = [part for step, some in passages.items() for part in _parts(docs.sparkSession, step, some, weights)]
+    return Space(terms, weights, parts, items)
+
+
+def _parts(spark: SparkSession, step: int, passages: list[Passage], weights: np.ndarray) -> Iterator[Part]:
+    """The latent space of passages of about one length."""
+    used = np.unique(np.concatenate([found for _, found, _ in passages]))
+    rows = [(np.searchsorted(used, found), row) for _, found, row in passages]
+    if len(passages) > RANK:
+        vectors = randomised_svd(spark, [(t.tolist(), w.tolist()) for t, w in rows], len(used), RANK)
+    else:
+        dense = np.zeros((len(rows), len(used)))
+        for line, (found, row) in zip(dense, rows, strict=True):
+            line[found] = row
+        _, values, turned = np.linalg.svd(dense, full_matrices=False)
+        vectors = turned[values > 1e-9 * values.max()].T
+    placed = np.array([row @ vectors[found] for found, row in rows])
+    norms = np.linalg.norm(placed, axis=1)
+    held = norms > 0
+    if held.any():
+        place = np.full(len(weights) + 1, len(used), np.int32)
+        place[used] = np.arange(len(used))
+        projection = np.vstack([vectors * weights[used, None], np.zeros((1, vectors.shape[1]))]).astype(np.float32)
+        owner = np.array([k for k, _, _ in passages])[held]
+        yield Part(step, place, projection, (placed[held] / norms[held, None]).astype(np.float32), owner)
 
 
 def common_words(item: list[int], text: list[int]) -> int:
@@ -149,36 +187,51 @@ def common_words(item: list[int], text: list[int]) -> int:
     return len(item) - rest.bit_count()
 
 
+def near_passages(part: Part, words: Words, known: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """``(row, item, start, end)`` of every window that is close to a passage."""
+    blocks = -(-np.diff(words.offsets) // part.step)
+    row = np.repeat(np.arange(len(words)), blocks)
+    inside = np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    starts = words.offsets[row] + part.step * inside
+    places = part.place[known]
+    at = np.flatnonzero(places < len(part.projection) - 1)
+    if not len(at):
+        return
+    vectors = np.zeros((len(starts) + 1, part.projection.shape[1]), np.float32)
+    owner = np.searchsorted(starts, at, "right") - 1
+    first = np.flatnonzero(np.diff(owner, prepend=-1))
+    vectors[owner[first]] = np.add.reduceat(part.projection[places[at]], first, axis=0)
+    follows = np.append(row[1:] == row[:-1], False)
+    windows = vectors[:-1] + vectors[1:] * follows[:, None]
+    windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-6)
+    for window, passage in np.argwhere(windows @ part.passages.T >= LEAST_COSINE).tolist():
+        yield int(row[window]), int(part.owner[passage]), int(starts[window]), int(starts[window]) + 2 * part.step
+
+
+def shared_runs(space: Space, words: Words) -> Iterator[tuple[int, int, int, int]]:
+    """``(row, item, start, end)`` of every place that holds an item's rarest run."""
+    runs = hashed_runs(words.hashes, SHORTEST_ITEM)
+    at = np.flatnonzero(space.runs[np.minimum(np.searchsorted(space.runs, runs), len(space.runs) - 1)] == runs)
+    rows = np.searchsorted(words.offsets, at, "right") - 1
+    for start, row, run in zip(at.tolist(), rows.tolist(), runs[at], strict=True):
+        for k in range(*np.searchsorted(space.runs, [run, run + np.uint64(1)])):
+            yield row, int(space.run_owner[k]), start, start + SHORTEST_ITEM
+
+
 def matches(space: Space, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
     """``(row, item, share of the item's words)`` for each item found in each text."""
     for words in hashed_words(texts, SLICE):
-        sizes = np.diff(words.offsets)
-        blocks = -(-sizes // STEP)
-        if not blocks.sum():
+        if not len(words.hashes):
             continue
-        row = np.repeat(np.arange(len(words)), blocks)
-        inside = np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-        starts = words.offsets[row] + STEP * inside
         known = term_places(space.terms, words.hashes)
-        at = np.flatnonzero(space.counts[known])
-        vectors = np.zeros((len(starts) + 1, space.projection.shape[1]), np.float32)
-        owner = np.searchsorted(starts, at, "right") - 1
-        if len(at):
-            first = np.flatnonzero(np.diff(owner, prepend=-1))
-            vectors[owner[first]] = np.add.reduceat(space.projection[known[at]], first, axis=0)
-        follows = np.append(row[1:] == row[:-1], False)
-        windows = vectors[:-1] + vectors[1:] * follows[:, None]
-        windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-6)
-        near = np.argwhere(windows @ space.passages.T >= LEAST_COSINE)
         best: dict[tuple[int, int], float] = {}
-        for window, passage in near.tolist():
-            item, text = int(space.owner[passage]), int(row[window])
+        for text, item, start, end in chain(shared_runs(space, words), *(near_passages(p, words, known) for p in space.parts)):
             words_in_item, key = space.items[item].words, (text, item)
             if best.get(key, 0.0) >= SURE_SHARE:
                 continue
             margin = len(words_in_item)
-            a = max(int(words.offsets[text]), int(starts[window]) - margin)
-            b = min(int(words.offsets[text + 1]), int(starts[window]) + 2 * STEP + margin)
+            a = max(int(words.offsets[text]), start - margin)
+            b = min(int(words.offsets[text + 1]), end + margin)
             region = words.hashes[a:b].tolist()
             missing = space.items[item].distinct.difference(region)
             if len(missing) > (1 - LOOSE_SHARE) * len(words_in_item):
@@ -239,10 +292,9 @@ def _passes(benchmark: DataFrame) -> Iterator[list[Item]]:
 
 def _shared_space(docs: DataFrame, items: list[Item]) -> Broadcast:
     space = latent_space(docs, items)
-    rarity = np.linalg.norm(space.projection, axis=1)
     for item in items:
         if not item.answer:
-            rare = sorted(set(item.words), key=lambda w: (-rarity[np.searchsorted(space.terms, np.uint64(w))], w))
+            rare = sorted(set(item.words), key=lambda w: (-space.weights[np.searchsorted(space.terms, np.uint64(w))], w))
             item.answer = frozenset(rare[: -(-len(rare) // 5)])
     return context_with_package(docs.sparkSession).broadcast(space)
 

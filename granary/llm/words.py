@@ -42,6 +42,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def hashed_runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words that start at each place, as far as there are so many."""
+    n = max(0, len(hashes) - length + 1)
+    runs = np.zeros(n, np.uint64)
+    for k in range(length):
+        runs = mix(runs + hashes[k : k + n])
+    return runs
+
+
 def _power_table(name: str, base: np.uint64, size: int) -> np.ndarray:
     table = _powers.get(name)
     if table is None or len(table) < size:
