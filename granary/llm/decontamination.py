@@ -24,6 +24,7 @@ from granary.llm.words import Words, hashed_runs, hashed_words, words_of
 
 RANK = 128
 STEPS = (8, 16, 32)  # a window is two steps; a passage takes the least step that it fits in, or the last
+LEAST_KEPT = 0.7  # of a passage's norm in the latent space
 LEAST_COSINE = 0.5
 SURE_SHARE, LOOSE_SHARE = 0.8, 0.6
 SHORTEST_ITEM = 5
@@ -151,7 +152,11 @@ def latent_space(docs: DataFrame, items: list[Item]) -> Space:
 
 
 def _parts(spark: SparkSession, step: int, passages: list[Passage], weights: np.ndarray) -> Iterator[Part]:
-    """The latent space of passages of about one length."""
+    """Latent spaces in which every passage keeps at least ``LEAST_KEPT`` of its norm.
+
+    Passages that the leading directions of all do not hold get spaces of their own, with as many
+    directions as passages.
+    """
     used = np.unique(np.concatenate([found for _, found, _ in passages]))
     rows = [(np.searchsorted(used, found), row) for _, found, row in passages]
     if len(passages) > RANK:
@@ -164,13 +169,16 @@ def _parts(spark: SparkSession, step: int, passages: list[Passage], weights: np.
         vectors = turned[values > 1e-9 * values.max()].T
     placed = np.array([row @ vectors[found] for found, row in rows])
     norms = np.linalg.norm(placed, axis=1)
-    held = norms > 0
+    held = norms >= LEAST_KEPT
     if held.any():
         place = np.full(len(weights) + 1, len(used), np.int32)
         place[used] = np.arange(len(used))
         projection = np.vstack([vectors * weights[used, None], np.zeros((1, vectors.shape[1]))]).astype(np.float32)
         owner = np.array([k for k, _, _ in passages])[held]
         yield Part(step, place, projection, (placed[held] / norms[held, None]).astype(np.float32), owner)
+    rest = [passages[k] for k in np.flatnonzero(~held)]
+    for k in range(0, len(rest), RANK):
+        yield from _parts(spark, step, rest[k : k + RANK], weights)
 
 
 def common_words(item: list[int], text: list[int]) -> int:
