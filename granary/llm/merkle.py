@@ -3,7 +3,7 @@
 Every row is hashed to a leaf.  The leaves of a source, in order of their ids, are hashed in runs
 of 16 until one digest is left, and the digests of all sources are hashed in the same way to the
 root.  The built levels are stored as node rows that name their parent.  A recursive query then
-climbs from each leaf: it collects the digests beside the path and folds the row's hash, as found
+climbs from every leaf: it collects the digests beside the path and folds the row's hash, as found
 now, with them.  Only an unchanged row arrives at the root.
 
 The climb joins rows with nodes by address.  Near the root all rows would meet in a few nodes, so
@@ -27,23 +27,28 @@ COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
 CLIMB_SQL = """
 WITH RECURSIVE climb AS (
-  SELECT id, found, node, place, to_climb, found AS folded, CAST('' AS BINARY) AS beside FROM {leaves}
+  SELECT run, folded, node, place, to_climb, CAST('' AS BINARY) AS beside FROM {runs}
   UNION ALL
-  SELECT c.id, c.found, n.parent, n.place, c.to_climb - 1,
-         unhex(sha2(lower(hex(concat(substring(n.digests, 1, 32 * c.place), c.folded,
-                                     substring(n.digests, 32 * c.place + 33)))), 256)),
+  SELECT c.run,
+         transform(c.folded, f -> unhex(sha2(lower(hex(concat(
+           substring(n.digests, 1, 32 * c.place), f, substring(n.digests, 32 * c.place + 33)))), 256))),
+         n.parent, n.place, c.to_climb - 1,
          concat(c.beside, substring(n.digests, 1, 32 * c.place), substring(n.digests, 32 * c.place + 33))
   FROM climb c JOIN {nodes} n ON n.node = c.node
   WHERE c.to_climb > 0
 )
-SELECT id, lower(hex(folded)) AS folded_root, sha2(lower(hex(beside)), 256) AS proof_sha256
-FROM climb WHERE to_climb = 0
+SELECT run, folded, lower(hex(beside)) AS beside FROM climb WHERE to_climb = 0
 """
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """The stored tree: ``leaves(id, doc_id, source, leaf, subroot, ...)``, its ``nodes`` and the root digest."""
+    """The stored tree.
+
+    ``leaves`` has the given rows with the digest of their source's tree and where their path
+    starts; ``nodes(node, parent, place, digests)`` names each node, its parent, its place there
+    and the digests of its children.  ``root`` is the digest of all, null without rows.
+    """
 
     leaves: DataFrame
     nodes: DataFrame
@@ -156,13 +161,19 @@ def build_manifest(rows: DataFrame) -> Manifest:
         stored = rows.sparkSession.createDataFrame([], "node string, parent string, place int, digests binary")
     root = (above[-1] if above else tops).select(F.lower(F.hex("digest"))).first()
     low = F.col("place").bitwiseAND((1 << (RUN_BITS * BLOCK_HEIGHT)) - 1)
-    beside = F.when(F.col("size") == 1, F.col("rank")).otherwise(F.col("place"))
-    kept = leaves.join(tops.select("key", F.lower(F.hex("digest")).alias("subroot")), "key").select(
+    lone = F.col("size") == 1
+    beside = F.when(F.col("size") <= 1 << RUN_BITS, F.col("rank")).otherwise(F.shiftright("place", RUN_BITS))
+    kept = leaves.join(tops.select("key", F.col("digest").alias("subroot")), "key").select(
         *rows.columns,
         "subroot",
-        _address(F.lit(1), F.shiftright(low, RUN_BITS), F.shiftright("place", RUN_BITS * BLOCK_HEIGHT)).alias("node"),
-        beside.bitwiseAND((1 << RUN_BITS) - 1).cast("int").alias("place"),
-        (_height(F.col("size")) + len(above)).alias("to_climb"),
+        F.col("place").bitwiseAND((1 << RUN_BITS) - 1).cast("int").alias("member"),
+        F.struct(
+            F.concat_ws("/", F.shiftright("place", RUN_BITS), "key").alias("run"),
+            lone.alias("lone"),
+            _address(F.when(lone, 1).otherwise(2), F.shiftright(low, 2 * RUN_BITS), F.shiftright("place", RUN_BITS * BLOCK_HEIGHT)).alias("node"),
+            beside.bitwiseAND((1 << RUN_BITS) - 1).cast("int").alias("place"),
+            (F.greatest(_height(F.col("size")) - 1, F.lit(0)) + len(above)).alias("to_climb"),
+        ).alias("path"),
     )
     return Manifest(cut_lineage(kept), cut_lineage(stored), root[0] if root else None)
 
@@ -170,19 +181,35 @@ def build_manifest(rows: DataFrame) -> Manifest:
 def climb(manifest: Manifest, found: str) -> DataFrame:
     """Leaves with ``folded_root``, ``proof_sha256`` and ``verified``: does the digest in column ``found`` lead to the root?
 
-    ``proof_sha256`` is the SHA-256 of the digests beside the path, from the leaf upwards.
+    ``proof_sha256`` is the SHA-256 of the digests beside the path, from the leaf upwards.  The up
+    to 16 leaves of a run share their path from the second level on, so they climb side by side in
+    one row, each with its own hash, and the digests beside that path are collected once.
     """
     spark = manifest.leaves.sparkSession
-    kept = [c for c in manifest.leaves.columns if c not in ("node", "place", "to_climb")]
-    leaves = manifest.leaves.select(F.struct(*kept).alias("id"), F.col(found).alias("found"), "node", "place", "to_climb")
+    kept = [c for c in manifest.leaves.columns if c not in ("member", "path")]
+    member = F.struct("member", F.lower(F.hex("leaf")).alias("leaf"), F.lower(F.hex(found)).alias("found"), F.struct(*kept).alias("row"))
+    runs = manifest.leaves.groupBy("path").agg(F.array_sort(F.collect_list(member), lambda a, b: a["member"] - b["member"]).alias("members"))
+    runs = cut_lineage(runs.select("path.*", "members", F.array_join("members.leaf", "").alias("digests")))
+
+    def others(at: Column, between: Column) -> Column:
+        """The digests of a run as text, with ``between`` in place of one of them."""
+        after = F.substring("digests", at * 64 + 65, F.length("digests"))
+        return F.concat(F.substring("digests", F.lit(1), at * 64), between, after)
+
+    folded = F.transform("members", lambda m: F.unhex(F.when(F.col("lone"), m["found"]).otherwise(F.sha2(others(m["member"], m["found"]), 256))))
     limit = spark.conf.get(_ROW_LIMIT, None)
     spark.conf.set(_ROW_LIMIT, -1)  # the query ends at the root, however many rows climb
     try:
-        arrived = cut_lineage(spark.sql(CLIMB_SQL, leaves=leaves, nodes=manifest.nodes))
+        start = runs.select("run", folded.alias("folded"), "node", "place", "to_climb")
+        arrived = cut_lineage(spark.sql(CLIMB_SQL, runs=start, nodes=manifest.nodes))
     finally:
         spark.conf.unset(_ROW_LIMIT) if limit is None else spark.conf.set(_ROW_LIMIT, limit)
     root = F.lit(manifest.root).cast("string")
-    return arrived.select("id.*", "folded_root", "proof_sha256").withColumns({"root": root, "verified": F.col("folded_root") == root})
+    each = runs.join(arrived, "run").select("digests", "folded", "beside", F.posexplode("members").alias("at", "m"))
+    proof = F.concat(others(F.col("at"), F.lit("")), "beside")
+    return each.select(
+        "m.row.*", F.lower(F.hex(F.col("folded")[F.col("at")])).alias("folded_root"), F.sha2(proof, 256).alias("proof_sha256")
+    ).withColumns({"root": root, "verified": F.col("folded_root") == root})
 
 
 def verify_documents(recorded: DataFrame, found: Column) -> DataFrame:
@@ -198,5 +225,5 @@ def verify_documents(recorded: DataFrame, found: Column) -> DataFrame:
     rows = now.withColumn("leaf", row_hash(*COLUMNS)).withColumn("found", changed)
     checked = climb(build_manifest(rows.select("doc_id", "source", "leaf", "found")), "found")
     return checked.select(
-        "doc_id", F.lower(F.hex("leaf")).alias("leaf"), "subroot", "root", "proof_sha256", "folded_root", "verified"
+        "doc_id", F.lower(F.hex("leaf")).alias("leaf"), F.lower(F.hex("subroot")).alias("subroot"), "root", "proof_sha256", "folded_root", "verified"
     )
