@@ -123,7 +123,9 @@ def _scored(clean: DataFrame, features: Sequence[str], label: str, materialise:
     stddevs, n = fit_scale_and_count(clean, features, label)
     dims = len(features)
     scaled = clean.select("*", *[x.alias(f"x{i}") for i, x in enumerate(scaled_columns(stddevs, features))])
-    joined = scaled.join(commodity_centres(scaled, dims, label), on=label)
+    # The centres are stored, because sums may differ in their last digits from one run to the
+    # next: thresholds and flags must see the same scores.
+    joined = scaled.join(cut_lineage(commodity_centres(scaled, dims, label)), on=label)
     score = F.sqrt(squared_distance_cols([F.col(f"x{i}") for i in range(dims)], [F.col(f"c{i}") for i in range(dims)]))
     scored = joined.select(*clean.columns, score.alias("score"))
     return (cut_lineage(scored) if materialise else scored), n

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from granary.functions.vectors import distance_to_assigned
-from granary.operators import clustering, dashboard, forecasting
+from granary.operators import clustering, dashboard, forecasting, pages
 from granary.operators.expansion import build_panel
 from granary.operators.history import versions
 from granary.operators.panel import latest_per_grain, quarantined_rows, trim_state
@@ -26,8 +26,10 @@ from granary.operators.quality import validate_feed
 from granary.operators.sampling import bernoulli_sample
 from granary.operators.scoring import approx_threshold, flag
 from granary.session import cut_lineage
+from granary.sources.delimited import read_feed
+from granary.sources.geojson import read_features, ring_points, with_property, write_features
 from granary.sources.schemas import CLEAN_SCHEMA, GRAIN, PANEL_COLUMNS, PANEL_SCHEMA
-from granary.sources.sinks import export_csv, write_parquet
+from granary.sources.sinks import export_csv, replace_table, write_parquet
 from granary.sources.versioned import committed_versions, read_months, write_months
 
 
@@ -52,6 +54,20 @@ def ingest_panel(feed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     return landed, written.where("status = 'quarantined'").drop("status")
 
 
+def land_csv_feed(spark: SparkSession, source: str, table: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
+    """Land the delimited panel files at ``source`` as the typed table at ``table``.
+
+    Returns (landed, quarantined).
+
+    Every readable record lands as it is, repeats included; the others go to ``quarantine`` as raw
+    text with a reason.  Both tables are replaced, and only once the whole feed was read: a file
+    without one of the panel's columns, or any other failure before, leaves them as they were.
+    """
+    read = cut_lineage(read_feed(spark, source, PANEL_SCHEMA))
+    unreadable = replace_table(read.where("record is not null").select("record", "reason"), quarantine)
+    return replace_table(read.where("record is null").select(*PANEL_COLUMNS), table), unreadable
+
+
 def _merge_by_period(batch: DataFrame, table: str, merge: Callable[[DataFrame], DataFrame]) -> None:
     """Write ``merge`` of the stored and the new rows, for the periods (12 running months)
     that the batch touches.  A row's month never changes, so other periods stay as they are."""
@@ -300,6 +316,32 @@ def risk_report(
     }
 
 
+def build_dashboard(scores: DataFrame, forecasts: DataFrame, stored: str, out: str) -> DataFrame:
+    """Store reference scores and test-month forecasts under ``stored`` and build all pages from them alone.
+
+    Replaces the pages at ``out`` and returns them.
+    """
+    scores = replace_table(scores.select(*GRAIN, "score", "is_anomaly"), f"{stored}/scores")
+    forecasts = replace_table(forecasts.select("state", "month", "offtake", "prediction"), f"{stored}/forecasts")
+    return replace_table(pages.dashboard_pages(scores, forecasts), out)
+
+
+def colour_map(spark: SparkSession, scores: DataFrame, aliases: DataFrame, source: str, target: str) -> DataFrame:
+    """Write the regions of the GeoJSON map at ``source`` that have a score to a map at ``target``, with ``mean_score`` added.
+
+    Returns ``feature_id, region, mean_score, points`` of every feature written, read from the new map.
+    """
+    layout = "NAME_1 string, mean_score double"
+    features = read_features(spark, source).withColumn("named", F.from_json("properties", layout))
+    catalogue = features.select(F.col("named").alias("properties"))
+    risk = dashboard.state_risk_map(scores, aliases, catalogue).select(F.col("state").alias("region"), "mean_score")
+    coloured = features.join(risk, F.col("named.NAME_1") == F.col("region"))
+    properties = with_property("properties", "mean_score", F.col("mean_score"))
+    write_features(coloured.select("feature_id", properties.alias("properties"), "geometry"), target)
+    written = read_features(spark, target).withColumn("named", F.from_json("properties", layout))
+    return written.select("feature_id", F.col("named.NAME_1").alias("region"), "named.mean_score", ring_points("geometry").alias("points"))
+
+
 def report_lines(tables: dict[str, DataFrame]) -> DataFrame:
     """All report tables stacked in one long form: (table, row, column, value text).
 

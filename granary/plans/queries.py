@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.operators import clustering, dashboard, expansion, forecasting, history, quality, regions, reports
+from granary.operators import clustering, dashboard, expansion, forecasting, history, outlook, patterns, quality, regions, reports, thresholds
 from granary.operators.features import fit_scale, scale_factor_table, scaled_columns
 from granary.operators.panel import (
     clean_panel as _clean_panel,
@@ -24,6 +24,7 @@ from granary.plans import jobs
 from granary.session import cut_lineage, run_folder
 from granary.sources import exports
 from granary.sources.schemas import COMMODITIES, GRAIN
+from granary.sources.sinks import replace_table
 from granary.sources.tables import Tables
 
 KEY = list(GRAIN)
@@ -529,6 +530,51 @@ def score_unseen_months(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.score_with_saved(clean.where("month > 80"), out + "/models", out + "/scores")
 
 
+# ------------------------------------------------------------ looking ahead and patterns
+
+def forecast_next_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected offtake of every district and commodity in the twelve months after its last report."""
+    return replace_table(outlook.forecast_ahead(_clean(spark, folder)), run_folder(spark, "forecast_next_year"))
+
+
+def dashboard_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard page of every state and of all together, from stored scores and forecasts."""
+    out = run_folder(spark, "dashboard_pages")
+    clean = cut_lineage(_clean(spark, folder))
+    later = clean.where("month > 80")
+    # Without test months there is nothing to forecast, and no forecaster can be chosen.
+    forecasts = later.withColumn("prediction", F.lit(None).cast("double")) if later.isEmpty() else _test_predictions(clean)
+    return jobs.build_dashboard(_reference_scores(clean), forecasts, f"{out}/stored", f"{out}/pages")
+
+
+def rolling_score_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's month judged by the anomaly threshold of its own past year."""
+    scores = cut_lineage(commodity_mean_scores(cut_lineage(_clean(spark, folder))).select("state", "month", "score"))
+    summaries = replace_table(thresholds.score_summaries(scores), run_folder(spark, "score_summaries"))
+    return thresholds.flagged_by_month(scores, cut_lineage(thresholds.rolling_thresholds(summaries)))
+
+
+def leakage_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a district's leakage moved to a new level and stayed there."""
+    return patterns.leakage_shifts(_clean(spark, folder))
+
+
+def drawing_rhythms(spark: SparkSession, folder: str) -> DataFrame:
+    """Districts that draw a commodity only in every n-th month and nothing in between."""
+    return patterns.drawing_rhythms(_clean(spark, folder))
+
+
+def suggest_region_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue names probably meant by state names that the map does not know."""
+    t = _tables(spark, folder)
+    sources = [t.panel(), t.households(), reports.clean_report(t.report_a(), "a"), reports.clean_report(t.report_b(), "b")]
+    names = None
+    for source in sources:
+        own = source.select(F.col("state").alias("name"))
+        names = own if names is None else names.unionByName(own)
+    return regions.suggest_regions(regions.canonical_names(names, t.aliases()), t.regions())
+
+
 # ------------------------------------------------------------ streaming
 
 PANEL_FILE = "distribution_panel.parquet"

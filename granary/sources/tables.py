@@ -2,8 +2,7 @@
 
 Parquet tables are read by name from a folder given by the caller.  The panel is
 read with its declared schema so that a drifted file fails loudly instead of
-silently changing types.  CSV and JSON readers cover the delimited and GeoJSON
-forms of the same inputs.
+silently changing types.
 """
 
 from __future__ import annotations
@@ -67,20 +66,6 @@ def check_panel_columns(found: T.StructType) -> None:
         raise ValueError(f"the panel feed lacks these columns or holds them as other types: {', '.join(wrong)}")
 
 
-def read_panel_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headered panel CSV file set with a declared schema (no inference)."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .csv(path)
-    )
-
-
 def read_wide_csv(spark: SparkSession, path: str, null_value: str = "NA") -> DataFrame:
     """Read a wide yearly report exported as CSV, every cell as text.
 
@@ -113,44 +98,3 @@ def read_dimension(
     )
     parsed = lines.select(F.from_csv(F.col("line"), ddl).alias("r"))
     return parsed.select(*[F.col("r")[n].alias(n) for n in names])
-
-
-REGION_CATALOGUE_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "features",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("type", T.StringType()),
-                        T.StructField(
-                            "properties",
-                            T.StructType(
-                                [
-                                    T.StructField("NAME_0", T.StringType()),
-                                    T.StructField("NAME_1", T.StringType()),
-                                    T.StructField("TYPE_1", T.StringType()),
-                                    T.StructField("HASC_1", T.StringType()),
-                                ]
-                            ),
-                        ),
-                    ]
-                )
-            ),
-        )
-    ]
-)
-
-
-def read_region_geojson(spark: SparkSession, path: str) -> DataFrame:
-    """Read a GeoJSON feature collection into one row per feature (type, properties).
-
-    Geometry is left out of the schema, so the reader never materialises polygons.
-    """
-    return (
-        spark.read.schema(REGION_CATALOGUE_SCHEMA)
-        .option("multiLine", True)
-        .json(path)
-        .select(F.explode("features").alias("f"))
-        .select(F.col("f.type").alias("type"), F.col("f.properties").alias("properties"))
-    )

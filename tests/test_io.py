@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-import json
+import datetime as dt
+import math
 import os
 
-from granary.sources.sinks import export_csv
-from granary.sources.tables import read_dimension, read_region_geojson, read_wide_csv
-from granary.sources.schemas import CLEAN_SCHEMA
+import pytest
+from pyspark.sql import functions as F
+
+from granary.plans.jobs import land_csv_feed
+from granary.sources.delimited import write_csv
+from granary.sources.schemas import CLEAN_SCHEMA, PANEL_COLUMNS, PANEL_SCHEMA
+from granary.sources.sinks import export_csv, replace_table
+from granary.sources.tables import read_dimension, read_wide_csv
 
 
 def test_wide_csv_keeps_quoted_headers(spark, tmp_path):
@@ -26,19 +32,6 @@ def test_dimension_skips_preamble(spark, tmp_path):
     assert rows == [("Alpha", "1", "2", "60000", "40000"), ("Beta", "3", "4", None, "10")]
 
 
-def test_region_geojson(spark, tmp_path):
-    doc = {"type": "FeatureCollection", "features": [
-        {"type": "Feature", "properties": {"NAME_1": "North"}, "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [0, 1], [0, 0]]]}},
-        {"type": "Feature", "properties": {"NAME_1": "North"}, "geometry": None},
-        {"type": "Feature", "properties": {"NAME_1": "South"}, "geometry": None},
-    ]}
-    p = tmp_path / "regions.geojson"
-    p.write_text(json.dumps(doc))
-    from granary.operators.regions import region_names
-
-    assert sorted(r.region for r in region_names(read_region_geojson(spark, str(p))).collect()) == ["North", "South"]
-
-
 def test_csv_export_round_trips(spark, tmp_path):
     # Padded names are kept exactly, as the reports write them.
     row = (" S  ", " S_D01", 2019, 1, "Rice", 0.1 + 0.2, 1 / 3, 250, "none", 0, 99.99, 0.01, 5.5, 1e-7, 12.34, 87.66, 1.2345, 0)
@@ -50,13 +43,92 @@ def test_csv_export_round_trips(spark, tmp_path):
     assert again.count() == 1
 
 
-def test_landing_copy_replaces_previous(spark, tmp_path):
-    from granary.sources.sinks import copy_table
+# Texts that delimited files easily lose or change.
+ODD_TEXTS = [
+    None, "", " ", "  padded ", "a,b", 'q"uo"te', '"', '""', "line\nbreak", "c\rr", "crlf\r\nx", "\\", "\\N", "\\\"", '\\",x', "é日本😀",
+    "NaN", "null", "#x", "\t", "\n", "\r\n", "ends\n", "'", "missing", "\ufeffmark",
+]
+ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308]
+
+
+def panel_rows() -> list[tuple]:
+    """Made-up panel rows with odd texts, numbers and times in every place."""
+    rows = []
+    for i, text in enumerate(ODD_TEXTS):
+        number = ODD_NUMBERS[i % len(ODD_NUMBERS)]
+        landed = dt.datetime(1850 + 10 * i, 3, 28, 1, 59, 59, 999999 - i, dt.timezone.utc) if i % 7 else None
+        rows.append((text, ODD_TEXTS[-1 - i], i or None, i, text, number, number, 2**62 + i, text, i % 2, number, 1.5, None, number, landed))
+    return rows
+
+
+def values(df) -> list[str]:
+    """Rows as text, times as microseconds, so that NaN, -0.0 and instants can be compared."""
+    plain = df.withColumn("ingested_at", F.unix_micros("ingested_at")) if "ingested_at" in df.columns else df
+    return sorted(repr(tuple(r)) for r in plain.collect())
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Amsterdam"])
+def test_landing_keeps_every_value(spark, tmp_path, zone):
+    feed = spark.createDataFrame(panel_rows() + panel_rows()[:3], PANEL_SCHEMA).repartition(3)
+    source, table, bad = (str(tmp_path / n) for n in ("feed", "landed", "bad"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    write_csv(feed, source)
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        for _ in range(2):
+            landed, unreadable = land_csv_feed(spark, source, table, bad)
+            assert values(landed) == values(feed) and unreadable.count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_clean_export_keeps_odd_texts(spark, tmp_path):
+    row = ("S", "S_D01", 2019, 1, "Rice", 0.5, 1 / 3, 250, "none", 0, 99.99, 0.01, 5.5, 1e-7, 12.34, 87.66, 1.2345, 0)
+    df = spark.createDataFrame([(t, *row[1:4], t, *row[5:]) for t in ODD_TEXTS], CLEAN_SCHEMA)
+    assert values(export_csv(df, str(tmp_path / "export"), CLEAN_SCHEMA)) == values(df)
+
+
+GOOD = "S,S_D01,2019,1,Rice,1.5,1.25,250,none,0,99,1,5,0.5,2019-02-03T00:00:00.000001Z"
+
+
+def write_file(folder, name: str, *lines: str) -> None:
+    folder.mkdir(exist_ok=True)
+    (folder / name).write_text("".join(line + "\r\n" for line in lines))
+
+
+def test_unreadable_records_are_quarantined_with_their_text(spark, tmp_path):
+    feed, table, bad = tmp_path / "feed", str(tmp_path / "landed"), str(tmp_path / "bad")
+    heading, cells = ",".join(PANEL_COLUMNS), GOOD.split(",")
+    records = {
+        GOOD + ",more": "does not have 15 cells",
+        "S,S_D01": "does not have 15 cells",
+        GOOD.replace(",1,Rice", ",first,Rice"): "month is not int",
+        GOOD.replace("250", "2.5"): "hh_count is not bigint",
+        GOOD.replace("2019-02-03T", "yesterday "): "ingested_at is not timestamp",
+        GOOD.replace("S,", '"S,\nof the ""north""",', 1).replace("1.25", "much"): "offtake is not double",
+    }
+    write_file(feed, "a.csv", heading, GOOD, *records)
+    # Another file may order its columns differently and have more of them.
+    write_file(feed, "b.csv", ",".join([*PANEL_COLUMNS[::-1], "note"]), ",".join([*cells[::-1], "n"]))
+    landed, unreadable = land_csv_feed(spark, str(feed), table, bad)
+    assert len(set(values(landed))) == 1 and landed.count() == 2
+    assert {r["record"]: r["reason"] for r in unreadable.collect()} == records
+
+
+def test_a_missing_heading_leaves_the_landed_table(spark, tmp_path):
+    feed, table, bad = tmp_path / "feed", str(tmp_path / "landed"), str(tmp_path / "bad")
+    write_file(feed, "a.csv", ",".join(PANEL_COLUMNS), GOOD)
+    before = values(land_csv_feed(spark, str(feed), table, bad)[0])
+    write_file(feed, "b.csv", ",".join(PANEL_COLUMNS[:-1]), GOOD)
+    with pytest.raises(ValueError, match="ingested_at"):
+        land_csv_feed(spark, str(feed), table, bad)
+    assert values(spark.read.parquet(table).select(*PANEL_COLUMNS)) == before
+
 
-    row = ("S", "S_D01", 2019, 1, "Rice", 1.5, 1.25, 250, "none", 0, 99.0, 1.0, 5.0, 0.5, 10.0, 90.0, 5.0, 0)
-    src = os.path.join(str(tmp_path), "csv")
-    export_csv(spark.createDataFrame([row, row], CLEAN_SCHEMA), src, CLEAN_SCHEMA)
-    dst = os.path.join(str(tmp_path), "landed")
-    assert copy_table(spark, src, dst, CLEAN_SCHEMA).count() == 2
-    export_csv(spark.createDataFrame([row], CLEAN_SCHEMA), src, CLEAN_SCHEMA)
-    assert [tuple(r) for r in copy_table(spark, src, dst, CLEAN_SCHEMA).collect()] == [row]
+def test_a_failed_write_leaves_the_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert replace_table(spark.range(5), path).count() == 5
+    with pytest.raises(Exception, match="no such row"):
+        replace_table(spark.range(100).withColumn("id", F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("no such row")))), path)
+    assert spark.read.parquet(path).count() == 5
+    assert replace_table(spark.range(0), path).count() == 0 and replace_table(spark.range(2), path).count() == 2
