@@ -383,6 +383,37 @@ FROM merged m LEFT JOIN hh h ON h.state = m.state"""
 
 HARMONISE_REPORTS = f"WITH {_HARMONISED} SELECT state, year, allocation, offtake, hh_total FROM harmonised"
 
+
+
+def _export(file: str, heading_line: int, columns: dict[str, str]) -> str:
+    """A delimited file of report_exports as a table; columns are found by a pattern of their heading."""
+    cells = ", ".join(
+        f"nullif(cells[list_position(list_transform(heads, lambda h: h LIKE '{heading}'), true)], '') AS {name}" for name, heading in columns.items()
+    )
+    return f"""(WITH split AS (
+    SELECT unnest(string_split(content, chr(13) || chr(10))) AS line, generate_subscripts(string_split(content, chr(13) || chr(10)), 1) AS at_line
+    FROM report_exports WHERE file = '{file}'),
+  lines AS (
+    SELECT list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1), lambda c: replace(trim(c, '"'), '""', '"')) AS cells, at_line
+    FROM split WHERE trim(line) <> ''),
+  first AS (SELECT cells AS heads FROM lines WHERE at_line = {heading_line})
+  SELECT {cells} FROM lines, first WHERE at_line > {heading_line})"""
+
+
+def _report_headings(*periods: str) -> dict[str, str]:
+    measures = {f"{name}_{p.replace('-', '_')}": f"{p} -%{word}" for p in periods for name, word in (("alloc", "Allocation"), ("offtake", "Offtake"))}
+    return {"sl_no": "Sl.%", "state": "%States%", **measures}
+
+
+# The survey has two columns of each heading, so its cells are counted from the heading of the states.
+_SURVEY = _export("household_survey.csv", 4, {"state": "State"}).replace(
+    " AS state FROM", " AS state, TRY_CAST(cells[4] AS DOUBLE) AS est_rural, TRY_CAST(cells[5] AS DOUBLE) AS est_urban FROM"
+)
+HARMONISE_REPORTS_CSV = f"""WITH state_report_a AS {_export("state_report_a.csv", 1, _report_headings("2019-20"))},
+state_report_b AS {_export("state_report_b.csv", 1, _report_headings("2017-18", "2018-19", "2019-20"))},
+household_survey AS {_SURVEY}
+SELECT * FROM ({HARMONISE_REPORTS})"""
+
 HARMONISE_REPORTS_ALL_YEARS = f"""WITH ra AS ({_A}), rb AS ({_B}), {_HH},
 la AS (SELECT 0 AS rnk, source, sl_no, state, 2019 AS year, alloc_2019 AS allocation, off_2019 AS offtake FROM ra),
 lb AS (SELECT 1 AS rnk, source, sl_no, state, y.year, y.allocation, y.offtake FROM rb,
@@ -444,7 +475,7 @@ def all_sql() -> dict[str, str]:
         "panel_history": PANEL_HISTORY,
         "over_withdrawal_runs": OVER_WITHDRAWAL_RUNS,
         "model_input_drift": MODEL_INPUT_DRIFT,
-        "harmonise_reports_csv": HARMONISE_REPORTS,
+        "harmonise_reports_csv": HARMONISE_REPORTS_CSV,
         "clean_state_report": CLEAN_STATE_REPORT,
         "parse_state_report": PARSE_STATE_REPORT,
         "merge_report_sources": MERGE_REPORT_SOURCES,

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["distribution_panel", "state_report_a", "state_report_b", "household_survey", "region_features", "state_aliases"]
+TABLES = ["distribution_panel", "state_report_a", "state_report_b", "household_survey", "region_features", "state_aliases", "report_exports"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

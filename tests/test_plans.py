@@ -50,3 +50,9 @@ def test_scan_prunes_columns(tables):
     plan = tables.panel().select("state", "month").filter("month > 80")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<state:string,month:int>" in plan or "struct<state:string,month:int>" in plan
     assert "GreaterThan(month,80)" in plan
+
+
+def test_scores_use_centres_that_were_stored_once(tables):
+    """Averages may differ in their last digits from run to run; thresholds and flags must see the same ones."""
+    scored = commodity_mean_scores(clean_panel(current_panel(tables.panel())))
+    assert "Aggregate" not in _plan(scored)
