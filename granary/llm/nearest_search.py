@@ -3,8 +3,9 @@
 One extra coordinate turns the largest inner product into the smallest distance, so a metric tree
 can search for it.  Each task builds trees over bounded runs of its rows.  A node keeps a pivot,
 the covering radius of what it holds and its distance to its parent's pivot.  A search takes nodes
-in the order of the least distance they allow; stored distances and the triangle inequality rule
-out nodes and rows before any distance to them is computed.
+in the order of the least distance they allow, each with all queries it may still serve; stored
+distances and the triangle inequality rule out nodes and rows before any distance to them is
+computed.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ PAGE = 256
 FANOUT = 32
 ROWS_PER_TREE = 50_000
 QUERIES_PER_PASS = 20_000
+QUERY_BLOCK = 1024
+FIRST_ROWS = 2000  # whose products bound the answers before the search
 SLACK = 1e-6  # relative, for rounding in distances; scores are exact
 
 
@@ -70,40 +73,71 @@ class MetricTree:
             to_pivot=np.linalg.norm(pivots - pivot, axis=1),
         )
 
-    def search(self, own_id: int, query: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """``(ids, scores)`` of the ``most`` ids of highest inner product, ties to smaller ids.
+    def search(self, best: BestProducts, asked: np.ndarray) -> None:
+        """Enter the highest products of the queries numbered ``asked`` into ``best``.
 
-        An id held by several rows counts once, with its highest product.
+        Queries travel together: a node is taken with all queries that it may still serve, in the
+        order of the least distance it allows any of them, so a page is multiplied with a block of
+        queries at once.
         """
-        point = np.append(query, 0.0)
-        length = float(query @ query) + self.reach
-        ids, scores, limit = np.zeros(0, np.int64), np.zeros(0), np.inf
-        slack = SLACK * (1 + np.sqrt(length))
-        distance = float(np.linalg.norm(self.root.pivot - point))
-        heap = [(max(0.0, distance - self.root.radius), 0, distance, self.root)]
+        points = np.column_stack([best.queries, np.zeros(len(best.queries))])
+        lengths = (best.queries**2).sum(axis=1) + self.reach
+        slack = SLACK * (1 + np.sqrt(lengths))
+
+        def limits(queries: np.ndarray) -> np.ndarray:
+            """The distance within which a row can still enter each query's list."""
+            return np.sqrt(np.maximum(0.0, lengths[queries] - 2 * best.least[queries])) + slack[queries]
+
+        gaps = np.linalg.norm(points[asked] - self.root.pivot, axis=1)
+        heap = [(0.0, 0, asked, gaps, self.root)]
         pushed = 1
-        while heap and heap[0][0] <= limit + slack:
-            _, _, distance, node = heapq.heappop(heap)
-            if node.below:
-                able = np.flatnonzero(np.abs(distance - node.to_pivot) - node.radii <= limit + slack)
-                gaps = np.linalg.norm(node.pivots[able] - point, axis=1)
-                for k, gap, least in zip(able.tolist(), gaps.tolist(), (gaps - node.radii[able]).tolist(), strict=True):
-                    if least <= limit + slack:
-                        heapq.heappush(heap, (max(0.0, least), pushed, gap, node.below[k]))
-                        pushed += 1
+        while heap:
+            _, _, queries, gaps, node = heapq.heappop(heap)
+            within = limits(queries)
+            able = gaps - node.radius <= within
+            if not able.any():
+                continue
+            queries, gaps, within = queries[able], gaps[able], within[able]
+            if not node.below:
+                first, last = np.searchsorted(node.spread, [(gaps - within).min(), (gaps + within).max()])
+                rows = node.rows[first : last + 1]
+                best.enter(queries, self.ids[rows], self.vectors[rows] @ best.queries[queries].T)
                 continue
-            a, b = np.searchsorted(node.spread, [distance - limit - slack, distance + limit + slack])
-            rows = node.rows[a : b + 1]
-            found = self.vectors[rows] @ query
-            better = (self.ids[rows] != own_id) & ((found >= scores[-1]) if len(scores) >= most else True)
-            if better.any():
-                ids, scores = np.append(ids, self.ids[rows[better]]), np.append(scores, found[better])
-                order = np.lexsort((ids, -scores))
-                order = order[np.sort(np.unique(ids[order], return_index=True)[1])][:most]
-                ids, scores = ids[order], scores[order]
-                if len(scores) == most:
-                    limit = float(np.sqrt(max(0.0, length - 2 * scores[-1])))
-        return ids, scores
+            served = np.abs(gaps[:, None] - node.to_pivot) - node.radii <= within[:, None]
+            for k in np.flatnonzero(served.any(axis=0)).tolist():
+                some = queries[served[:, k]]
+                to_child = np.linalg.norm(points[some] - node.pivots[k], axis=1)
+                heapq.heappush(heap, (float((to_child - node.radii[k]).min()), pushed, some, to_child, node.below[k]))
+                pushed += 1
+
+
+class BestProducts:
+    """For each query the ``most`` ids of highest inner product so far, ties to smaller ids.
+
+    ``least`` is the product that a row must reach to count: that of the last id in a full list,
+    or a lower bound known before.  An id held by several rows counts once, with its highest
+    product, and a query's own id never.
+    """
+
+    def __init__(self, own_ids: np.ndarray, queries: np.ndarray, most: int, least: np.ndarray | None = None):
+        self.own_ids, self.queries, self.most = own_ids, queries, most
+        self.least = np.full(len(queries), -np.inf) if least is None else least.copy()
+        self.ids = [np.zeros(0, np.int64) for _ in queries]
+        self.scores = [np.zeros(0) for _ in queries]
+
+    def enter(self, queries: np.ndarray, ids: np.ndarray, products: np.ndarray) -> None:
+        """Take in ``products``, a row per id and a column per query."""
+        high = products >= self.least[queries]
+        for column in np.flatnonzero(high.any(axis=0)).tolist():
+            query = int(queries[column])
+            rows = np.flatnonzero(high[:, column])
+            rows = rows[ids[rows] != self.own_ids[query]]
+            found, scores = np.append(self.ids[query], ids[rows]), np.append(self.scores[query], products[rows, column])
+            order = np.lexsort((found, -scores))
+            order = order[np.sort(np.unique(found[order], return_index=True)[1])][: self.most]
+            self.ids[query], self.scores[query] = found[order], scores[order]
+            if len(order) == self.most:
+                self.least[query] = max(self.least[query], scores[order[-1]])
 
 
 def usable(vectors: DataFrame, scale: int) -> DataFrame:
@@ -130,6 +164,13 @@ def _by_size(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
         yield tuple(map(np.concatenate, zip(*parts, strict=True)))
 
 
+def _by_length(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors of a bounded table, by the length of the vectors."""
+    sizes = table["size"].to_numpy()
+    parts = {size: table.filter(pa.array(sizes == size)).combine_chunks() for size in np.unique(sizes).tolist()}
+    return {n: (t["vec_id"].to_numpy(), pa.concat_arrays(t["vector"].chunks).flatten().to_numpy(zero_copy_only=False).reshape(-1, n)) for n, t in parts.items()}
+
+
 def highest_products(vectors: DataFrame, queries: DataFrame, most: int = 5, scale: int = 256) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query the ``most`` ids of highest inner product.
 
@@ -142,25 +183,38 @@ def highest_products(vectors: DataFrame, queries: DataFrame, most: int = 5, scal
     spark = vectors.sparkSession
     context = context_with_package(spark)
     rows, asked = usable(vectors, scale), usable(queries, scale).dropDuplicates(["vec_id"])
+    # Dealt out evenly, no task depends on how the files were cut or how often an id is repeated.
+    rows = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    start = _by_length(rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIRST_ROWS).toArrow())
     schema = "query_id long, vec_id long, score long"
     found = spark.createDataFrame([], schema)
     passes = -(-asked.count() // QUERIES_PER_PASS)
     for k in range(passes):  # each pass sends a bounded block of queries to all rows
-        block = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == k).toArrow()
-        shared = context.broadcast([(i, np.array(v)) for i, v in zip(block["vec_id"].to_pylist(), block["vector"].to_pylist(), strict=True)])
+        block = _by_length(asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == k).toArrow())
+        # Products with a few rows bound the answers from below before any tree is searched.
+        bounded = {}
+        for size, (own, vectors_asked) in block.items():
+            best = BestProducts(own, vectors_asked, most)
+            if size in start:
+                best.enter(np.arange(len(own)), start[size][0], start[size][1] @ vectors_asked.T)
+            bounded[size] = (own, vectors_asked, best.least)
+        shared = context.broadcast(bounded)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for ids, values in _by_size(batches):
-                tree = MetricTree(ids, values)
-                answers = [(q, *tree.search(q, v, most)) for q, v in shared.value if len(v) == values.shape[1]]
-                if answers:
-                    yield pa.record_batch(
-                        {
-                            "query_id": np.repeat([q for q, _, _ in answers], [len(i) for _, i, _ in answers]),
-                            "vec_id": np.concatenate([i for _, i, _ in answers]),
-                            "score": np.concatenate([s for _, _, s in answers]).astype(np.int64),
-                        }
-                    )
+                if values.shape[1] not in shared.value:
+                    continue
+                own, vectors_asked, least = shared.value[values.shape[1]]
+                best, tree = BestProducts(own, vectors_asked, most, least), MetricTree(ids, values)
+                for first in range(0, len(own), QUERY_BLOCK):
+                    tree.search(best, np.arange(first, min(first + QUERY_BLOCK, len(own))))
+                yield pa.record_batch(
+                    {
+                        "query_id": np.repeat(own, [len(i) for i in best.ids]),
+                        "vec_id": np.concatenate(best.ids),
+                        "score": np.concatenate(best.scores).astype(np.int64),
+                    }
+                )
 
         found = found.unionByName(rows.mapInArrow(search, schema))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
