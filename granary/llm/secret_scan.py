@@ -1,10 +1,10 @@
 """Find credentials in texts, and tell them from other long strings with a random forest.
 
 Candidates are long runs of letters, digits and key symbols that hold a digit, and whatever is
-assigned to a credential name or stands as the password of an address.  Known key formats and the
-words around a candidate settle the clear cases.  The forest learns from those what credentials
-look like, and judges the others by their characters alone.  Everything here is DataFrame
-expressions and Spark ML.
+assigned to a credential name or stands as the password of an address.  The forest judges every
+candidate by its length, its changes between letters, digits and symbols, how far common words
+cover it, whether it is part of a path, and the words around it.  It learns from labelled findings.
+Everything here is DataFrame expressions and Spark ML.
 """
 
 from __future__ import annotations
@@ -16,45 +16,25 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm.sampling import at_most
+from granary.llm.labelled_findings import DICTIONARY, labelled_findings
 from granary.session import cut_lineage
 
-FINDINGS_PER_LABEL = 10_000
 MASK = "[secret]"
-MADE_EXAMPLES = 600
 SHORT = 12  # shorter credentials may also be words, so they are masked only where they were found
 _NAME = r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|api[_\- ]?key|access[_\- ]?key|secret[_\- ]?key)"
 _SET = r"[\"']?\s{0,2}[:=]\s{0,2}"
 CANDIDATE = "|".join(
     [
-        rf"(?<=[\"'])(?<=[:=]\s{{0,2}}[\"'])(?<={_NAME}{_SET}[\"'])[^\"'\r\n]{{4,200}}(?=[\"'])",
+        rf"(?<=[\"'])(?<=[:=]\s{{0,2}}[\"'])(?<={_NAME}{_SET}[\"'])[^\"'\r\n]{{4,}}+(?=[\"'])",
         r"\beyJ[\w\-]{5,}+\.[\w\-]{5,}+(?:\.[\w\-]++)?",
         rf"(?<=[:=\s])(?<=[:=]\s{{0,2}})(?<={_NAME}{_SET})[^\s\"'<>,;&]{{4,}}+",
-        r"(?<=:)(?<=://[^\s/:@]{0,60}:)[^\s/@]{3,}+(?=@)",
+        r"(?<=:)(?<=://[^\s/:@]{0,1000}:)[^\s/@]{3,}+(?=@)",
         r"(?<=\s)(?<=(?i:authorization)[\"']?\s{0,2}[:=]\s{0,2}[\"']?(?i:bearer|basic|token)\s)[\w.~+/\-]{6,}+",
         r"\b(?=[A-Za-z_+/\-]*+[0-9])[A-Za-z0-9_+/\-]{12,}+",
     ]
 )
-KEY_FORMAT = (
-    r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}$|gh[pousr]_[A-Za-z0-9]{30,}|github_pat_|glpat-|sk[_\-][A-Za-z0-9_\-]{16,}|[rp]k_live_|"
-    r"xox[abeprs]-|AIza[\w\-]{30,}|npm_[A-Za-z0-9]{30,}|eyJ[\w\-]+\.)|services/T\w{6,}/B\w{6,}/\w{16,}"
-)
 CREDENTIAL_WORD = r"(token|secret|passw|passphrase|pwd|api.?key|access.?key|private.?key|auth|credential|bearer)"
 HARMLESS_WORD = r"(sha|md5|commit|checksum|digest|hash|uuid|guid|etag|phone|order|card|version|example)"
-# Values that stand for a credential kept elsewhere, and calls, types and field names in code.
-PLACEHOLDER = (
-    r"^[$%{<*\[(]|[(\[{]|^(?i:none|null|nil|true|false|str|string|required|optional|x+|\.+|changeme|"
-    r"(?:your|my|the)?[_\- ]?(?:password|passwd|passphrase|pwd|secret|token|api[_\- ]?key)s?)$|^(?:self|os|config|settings|process|env)\."
-)
-# Common words of identifiers, paths and placeholders.
-DICTIONARY = (
-    "about access account admin archive article asset backup build cache change client cloud code config content "
-    "data date default demo document download error example export file folder form group home html image import "
-    "index issue item library link list local main message model module month name number object order package page "
-    "part path photo post product profile project public query release report request resource result sample script "
-    "search section server service session setting source state status style system table task temp test text time "
-    "title type update upload user value version video view week year"
-).split()
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -79,14 +59,25 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 
 def features() -> dict[str, Column]:
-    """What the forest sees of a candidate: its characters, nothing of what is around it."""
-    found = F.col("found")
+    """What the forest sees of a candidate and of the text around it."""
+    found, before, after = F.col("found"), F.lower("before"), F.col("after")
     length = F.length(found).cast("double")
     classes = F.regexp_replace(F.regexp_replace(F.regexp_replace(found, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
     words = F.transform(F.regexp_extract_all(found, F.lit("[A-Z]?[a-z]+|[A-Z]+"), F.lit(0)), F.length)
+    by_length = "|".join(sorted(DICTIONARY, key=len, reverse=True))
+    near = r"[^.!?]{0,12}$"
     return {
         "length": length,
         "class_changes": F.length(classes) / length,
+        "dictionary_share": 1 - F.length(F.regexp_replace(F.lower(found), by_length, "")) / length,
+        "in_path": (before.rlike(r"[/.\\]$") | after.rlike(r"^[/\\]|^\.[a-z]") | found.contains("/")).cast("double"),
+        "credential_word": before.rlike(CREDENTIAL_WORD + near).cast("double"),
+        "harmless_word": before.rlike(HARMLESS_WORD + near).cast("double"),
+        "assigned": before.rlike(CREDENTIAL_WORD + r"[\"']?\s*[:=]\s*[\"']?$").cast("double"),
+        "closely": before.rlike(r"=\s*[\"']?$|[\"']$").cast("double"),
+        "in_address": (before.rlike(r":$") & after.startswith("@")).cast("double"),
+        "bearer": before.rlike(r"(bearer|basic|token)\s$").cast("double"),
+        "reference": found.rlike(r"^(\$\{|\$\(|\{\{|%\(|\$[A-Z_]+$)|^[a-z_]+[._][\w.]*(\(\w*\)|\[\w*\])?$").cast("double"),
         "digit_share": F.regexp_count(found, F.lit("[0-9]")) / length,
         "distinct_share": F.size(F.array_distinct(F.split(F.lower(found), ""))) / length,
         "longest_word": F.coalesce(F.array_max(words), F.lit(0)).cast("double"),
@@ -95,83 +86,30 @@ def features() -> dict[str, Column]:
     }
 
 
-def rule_labels(found: DataFrame) -> DataFrame:
-    """Label findings that leave no doubt; the ``label`` of all others is null.
-
-    1 for known key formats, bearer tokens, passwords in addresses, and values assigned to a
-    credential name that are not plain words; 0 for placeholders and, away from credential names,
-    for plain numbers, paths of short parts, strings made of common words, and hashes named as such.
-    """
-    value, before, after = F.col("found"), F.lower("before"), F.lower("after")
-    plain = 1 - F.length(F.regexp_replace(F.lower(value), "|".join(DICTIONARY), "")) / F.length(value)
-    named = before.rlike(CREDENTIAL_WORD + r"[^.!?]{0,12}$")
-    assigned = named & before.rlike(r"[:=]\s*[\"']?$")
-    number = value.rlike(r"^[0-9_+/\-]+$")
-    telling = value.rlike(r"[0-9]|[^\w.:]|[a-z][A-Z]") | before.rlike(r"=[\"']?$|[\"']$")
-    password = before.rlike(r"(passw(or)?d|passphrase|pwd)[\"']?\s*[:=]\s*[\"']?$")
-    address = before.rlike(r"://[^\s/:@]*:$") & after.startswith("@")
-    bearer = before.rlike(r"\bbearer\s+$|authorization[\"']?\s*[:=]\s*[\"']?(basic|token)\s$") & value.rlike("[0-9]|[a-z][A-Z]")
-    path = (before.rlike(r"[/@.\\]$") | after.rlike(r"^[/@\\]|^\.[a-z]") | value.contains("/")) & ~value.rlike("[A-Za-z0-9]{20,}")
-    label = (
-        F.when(value.rlike(KEY_FORMAT), 1.0)
-        .when((assigned | address) & value.rlike(PLACEHOLDER), 0.0)
-        .when(address | bearer | password & telling, 1.0)
-        .when(assigned & telling & ~number & (plain < 0.5), 1.0)
-        .when(~named & (number | path | (plain >= 0.5) | before.rlike(HARMLESS_WORD + r"[^.!?]{0,12}$")), 0.0)
-    )
-    return found.withColumn("label", label)
-
-
-def made_examples(spark: SparkSession) -> DataFrame:
-    """``found, label``: random keys of several alphabets and lengths, and names made of common words.
-
-    They keep the forest sensible where the texts have few clear findings or only one kind.
-    """
-    noise = F.sha2(F.col("id").cast("string"), 256)
-    mixed = F.regexp_replace(F.base64(F.unhex(noise)), "[+/=]", "")
-    size = 16 + F.pmod(F.xxhash64("id"), F.lit(25)).cast("int")
-    key = F.when(F.col("id") % 4 == 0, noise).when(F.col("id") % 4 == 2, mixed).otherwise(F.upper(mixed))
-    words = F.array(*map(F.lit, DICTIONARY))
-
-    def word(k: int) -> Column:
-        return F.element_at(words, (F.pmod(F.xxhash64("id", F.lit(k)), F.lit(len(DICTIONARY))) + 1).cast("int"))
-
-    number = F.pmod(F.xxhash64("id", F.lit(9)), F.lit(3000)).cast("string")
-    name = (
-        F.when(F.col("id") % 5 == 0, word(1))
-        .when(F.col("id") % 5 == 1, F.concat_ws("-", word(1), word(2), number))
-        .when(F.col("id") % 5 == 2, F.concat_ws("_", number, word(1), word(2), word(3)))
-        .when(F.col("id") % 5 == 3, F.concat(word(1), F.initcap(word(2)), F.initcap(word(3)), number))
-        .otherwise(F.concat_ws("/", word(1), word(2), number, word(3)))
-    )
-    ids = spark.range(MADE_EXAMPLES)
-    keys = ids.select(F.left(key, size).alias("found"), F.lit(1.0).alias("label"))
-    return keys.unionByName(ids.select(name.alias("found"), F.lit(0.0).alias("label")))
+def train(labelled: DataFrame) -> PipelineModel:
+    """Fit the forest on findings ``(found, before, after)`` with a ``label`` of 0 or 1."""
+    forest = RandomForestClassifier(featuresCol="features", numTrees=30, maxDepth=10, seed=5)
+    stages = [VectorAssembler(inputCols=list(features()), outputCol="features"), forest]
+    return Pipeline(stages=stages).fit(labelled.withColumns(features()))
 
 
-def train(labelled: DataFrame) -> PipelineModel:
-    """Fit the forest on findings with a ``label`` of 0 or 1."""
-    names = list(features())
-    forest = RandomForestClassifier(featuresCol="features", numTrees=20, maxDepth=6, seed=5)
-    return Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), forest]).fit(labelled)
+def judge(found: DataFrame, model: PipelineModel) -> DataFrame:
+    """``found`` with ``score``, the probability that it is a credential."""
+    scored = model.transform(found.withColumns(features()))
+    return scored.select(*found.columns, vector_to_array("probability")[1].alias("score"))
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """``doc_id, start, secret, score``: the credentials in ``docs(doc_id, text)``.
 
-    ``start`` counts characters from 0.  ``score`` is 1 for clear findings, else the forest's
-    probability, at least 0.5; a random string without any context counts as a credential.
-    ``labelled`` holds findings (``found, label``) to learn from; without it, the clear findings
-    of ``docs`` are used, at most ``FINDINGS_PER_LABEL`` of each label.  Null and empty texts hold
-    nothing, repeated rows are reported each, and other columns are ignored.
+    ``start`` counts characters from 0, and ``score`` is the forest's probability, at least 0.5.
+    ``labelled`` holds findings to learn from (``found, before, after, label``); without it, the
+    forest learns from made-up ones.  Null and empty texts hold nothing, repeated rows are reported
+    each, and other columns are ignored.
     """
-    found = cut_lineage(rule_labels(candidates(docs)))
-    known = found.where("label is not null") if labelled is None else labelled
-    known = at_most(known.select("found", F.col("label").cast("double").alias("label")), "found", "label", FINDINGS_PER_LABEL)
-    examples = known.unionByName(made_examples(docs.sparkSession)).withColumns(features())
-    judged = train(cut_lineage(examples)).transform(found.withColumns(features()))
-    scored = judged.withColumn("score", F.coalesce("label", vector_to_array("probability")[1]))
-    return scored.where("score >= 0.5").select("doc_id", "start", F.col("found").alias("secret"), "score")
+    examples = labelled_findings(docs.sparkSession) if labelled is None else labelled
+    judged = judge(cut_lineage(candidates(docs)), train(cut_lineage(examples)))
+    return judged.where("score >= 0.5").select("doc_id", "start", F.col("found").alias("secret"), "score")
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
