@@ -28,6 +28,7 @@ DICTIONARY = (
     "required optional none null true false string changeme environ self get read"
 ).split()
 _PROSE = "always never please should which their when because keep again with from every under those while often after must still".split()
+_MISLEADING = "commit checksum order version example card sha256 hash token secret".split()  # further off, these say little
 _PHRASE = "sunflower hunter horse battery correct river monkey winter dragon copper silver garden thunder purple orange tiger".split()
 
 
@@ -91,6 +92,6 @@ def labelled_findings(spark: SparkSession, per_case: int = 150) -> DataFrame:
     """``found, before, after, label, id``: ``per_case`` examples of every kind, 1 for credentials."""
     draw, rows = random.Random(7), []
     for label, make, before, after in _cases(draw) * per_case:
-        opening = f"{draw.choice(_PROSE)} {draw.choice(_PROSE + DICTIONARY[:100])} "
+        opening = f"{draw.choice(_PROSE)} {draw.choice(draw.choice([_PROSE, DICTIONARY[:100], _MISLEADING]))} "
         rows.append({"found": make(), "before": (opening + draw.choice(before))[-40:], "after": draw.choice(after), "label": label, "id": len(rows)})
     return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<{FINDING}>")))

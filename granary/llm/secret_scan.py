@@ -34,7 +34,7 @@ CANDIDATE = "|".join(
     ]
 )
 CREDENTIAL_WORD = r"(token|secret|passw|passphrase|pwd|api.?key|access.?key|private.?key|auth|credential|bearer)"
-HARMLESS_WORD = r"(sha|md5|commit|checksum|digest|hash|uuid|guid|etag|phone|order|card|version|example)"
+HARMLESS_WORD = r"\b(sha-?\d{0,3}|md5|commit|checksum|digest|hash|uuid|guid|etag|phone|order|card|version|example)\b"
 
 
 def candidates(docs: DataFrame) -> DataFrame:
