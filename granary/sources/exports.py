@@ -43,7 +43,7 @@ def heading_name(heading: str) -> str | None:
     if re.fullmatch(r"Sl\. ?No\.?", heading):
         return "sl_no"
     for word, prefix in (("Allocation", "alloc"), ("Offtake", "offtake")):
-        if period and word in heading and "%" not in heading:
+        if period and word in heading:
             return f"{prefix}_{period[0].replace('-', '_')}"
     return None
 
