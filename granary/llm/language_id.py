@@ -130,8 +130,13 @@ def predict(docs: DataFrame, langs: list[str], matrix: np.ndarray) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str, per_language: int = EXAMPLES_PER_LANGUAGE) -> DataFrame:
     """Predict the language of every document, having learned from at most ``per_language`` texts
-    of each language outside the held-out fifth."""
+    of each language outside the held-out fifth.
+
+    Ids are drawn before any text is read, so only texts to learn from are moved.  An empty table
+    gives an empty result.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out("doc_id"))
-    langs, matrix = learn(at_most(labelled.select("doc_id", "text", "lang"), "doc_id", "lang", per_language))
+    chosen = at_most(labelled.select("doc_id", "lang"), "doc_id", "lang", per_language).distinct()
+    langs, matrix = learn(labelled.select("doc_id", "text", "lang").join(chosen, ["doc_id", "lang"], "left_semi"))
     return predict(docs, langs, matrix).withColumn("held_out", is_held_out("doc_id"))
