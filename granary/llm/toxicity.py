@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -58,7 +59,7 @@ class ExampleIndex:
     examples: np.ndarray  # of each posting
     weights: np.ndarray  # of each posting
     rows: np.ndarray  # of each term in the matrix, -1 if it is not common
-    common: np.ndarray  # weights of common terms, terms x examples
+    common_postings: tuple[np.ndarray, np.ndarray, np.ndarray]  # row, example and weight of the matrix's entries
     base: float  # share of label 1
     slope: float = 1.0  # of the calibration, on the log-odds of votes
     shift: float = 0.0
@@ -77,9 +78,9 @@ class ExampleIndex:
         rows_of = np.full(len(terms), -1)
         often = np.flatnonzero(np.bincount(term, minlength=len(terms)) > COMMON * len(rows))
         rows_of[often] = np.arange(len(often))
-        common = np.zeros((len(often), len(rows)))
+        weight, example = weight.astype(np.float32), example.astype(np.int32)
         dense = rows_of[term] >= 0
-        common[rows_of[term[dense]], example[dense]] = weight[dense]
+        common = rows_of[term[dense]].astype(np.int32), example[dense], weight[dense]
         term, weight, example = term[~dense], weight[~dense], example[~dense]
         order = np.lexsort((example, term))
         term, weight, example = term[order], weight[order], example[order]
@@ -93,6 +94,14 @@ class ExampleIndex:
             np.append(first, len(term)), example, weight, rows_of, common, base,
         )
 
+    @cached_property
+    def common(self) -> np.ndarray:
+        """Weights of common terms, terms x examples; filled where it is used, so that it is never sent."""
+        rows, examples, weights = self.common_postings
+        matrix = np.zeros((self.rows.max(initial=-1) + 1, len(self.labels)))
+        matrix[rows, examples] = weights
+        return matrix
+
     def nearest(self, vectors: Iterable[tuple[np.ndarray, np.ndarray]], most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, the ``most`` nearest examples that share a word with it, and their cosines.
 
@@ -248,6 +257,7 @@ def fit(labelled: DataFrame, examples: int = EXAMPLES, indexed: int = INDEXED, n
             yield pa.record_batch([pa.array(found, pa.float64()), batch["label"]], ["vote", "label"])
 
     tried = sample.where("calibrates").select("text", "label").mapInArrow(votes, "vote double, label long").where("vote is not null").toArrow()
+    model.destroy()
     slope, shift = calibration(tried["vote"].to_numpy(), tried["label"].to_numpy())
     return replace(index, slope=slope, shift=shift)
 
