@@ -59,11 +59,6 @@ def problem_of(c) -> Column:
     )
 
 
-def exact_amount(c) -> Column:
-    """A finite amount as ``DECIMAL(38, 6)``; null when missing or not finite."""
-    return finite_or_null(c).try_cast(AMOUNT)
-
-
 def exact_sum(c) -> Column:
     """Sum of all finite amounts as a double (null when none).
 

@@ -68,16 +68,19 @@ def land_csv_feed(spark: SparkSession, source: str, table: str, quarantine: str)
     return replace_table(read.where("record is null").select(*PANEL_COLUMNS), table), unreadable
 
 
-def _merge_by_period(batch: DataFrame, table: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+def merge_by_period(
+    batch: DataFrame, table: str, merge: Callable[[DataFrame], DataFrame], schema: T.StructType = PANEL_SCHEMA
+) -> int:
     """Write ``merge`` of the stored and the new rows, for the periods (12 running months)
-    that the batch touches.  A row's month never changes, so other periods stay as they are."""
+    that the batch touches.  A row's month never changes, so other periods stay as they are.
+    Returns the number of the version written."""
     spark = batch.sparkSession
-    rows = trim_state(batch.select(*PANEL_COLUMNS))
+    rows = trim_state(batch.select(*schema.names))
     if committed_versions(spark, table):
         firsts = rows.groupBy(F.floor((F.col("month") - 1) / 12)).agg(F.min("month").alias("m")).collect()
-        stored = read_months(spark, table, PANEL_SCHEMA, {r["m"] for r in firsts})
+        stored = read_months(spark, table, schema, {r["m"] for r in firsts})
         rows = stored.unionByName(rows)
-    write_months(merge(rows), table)
+    return write_months(merge(rows), table)
 
 
 def merge_history(batch: DataFrame, table: str) -> DataFrame:
@@ -85,18 +88,23 @@ def merge_history(batch: DataFrame, table: str) -> DataFrame:
 
     Landing the same rows again, or in another order, leaves the same versions.
     """
-    _merge_by_period(batch, table, versions)
+    merge_by_period(batch, table, versions)
     fields = [*PANEL_SCHEMA.fields, T.StructField("version", T.IntegerType()), T.StructField("valid_to", T.TimestampType())]
     return read_months(batch.sparkSession, table, T.StructType(fields))
 
 
+def merge_current(batch: DataFrame, table: str) -> int:
+    """Merge landed rows into the current-panel table by grain; the number of the version written."""
+    return merge_by_period(batch, table, lambda rows: latest_per_grain(rows).select(*PANEL_COLUMNS))
+
+
 def upsert_current_table(batch: DataFrame, table: str) -> DataFrame:
     """Merge landed rows into the current-panel table at ``table`` by grain.
 
     The merge keeps the latest landing per grain, so re-running with the same rows
     leaves the content unchanged.  Returns the whole table as it now stands.
     """
-    _merge_by_period(batch, table, lambda rows: latest_per_grain(rows).select(*PANEL_COLUMNS))
+    merge_current(batch, table)
     return read_months(batch.sparkSession, table, PANEL_SCHEMA)
 
 
