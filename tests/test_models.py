@@ -55,6 +55,53 @@ def test_one_forecaster_chosen(spark, folder):
     assert len(chosen) == 1 and chosen[0].rmse == min(r.rmse for r in rows)
 
 
+def test_clusterer_with_the_best_silhouette_is_chosen(spark, folder):
+    rows = Q.choose_clusterer(spark, folder).collect()
+    assert {r.model for r in rows} == {"kmeans", "bisecting_kmeans"} and all(-1 <= r.silhouette <= 1 for r in rows)
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1 and chosen[0].silhouette == max(r.silhouette for r in rows)
+
+
+def test_leaderboard_names_one_winner_per_task(spark, folder):
+    rows = Q.train_models(spark, folder).collect()
+    best = {"clustering": max, "forecasting": min}
+    assert len(rows) == 4 and {r.task for r in rows} == set(best)
+    for task, pick in best.items():
+        own = [r for r in rows if r.task == task]
+        assert [r.value for r in own if r.chosen] == [pick(r.value for r in own)]
+
+
+def test_boosted_trees_beat_the_mean(spark, folder):
+    clean = Q.clean_panel(spark, folder)
+    mean = clean.filter("month <= 80").agg(F.avg("offtake")).first()[0]
+    errors = Q.gbt_offtake_forecast(spark, folder).agg(
+        F.count("*").alias("n"),
+        F.avg(F.pow(F.col("prediction") - F.col("offtake"), 2)).alias("model"),
+        F.avg(F.pow(F.lit(mean) - F.col("offtake"), 2)).alias("constant"),
+    ).first()
+    assert errors.n == clean.filter("month > 80").count()
+    assert errors.model < 0.5 * errors.constant
+
+
+def test_one_state_gives_the_same_figures_as_its_own_rows(spark, folder):
+    by_state = {r.state: r for r in Q.risk_kpis_by_state(spark, folder).collect()}
+    state = max(by_state, key=lambda s: by_state[s].records)
+    own = Q.risk_kpis(spark, folder, state).first()
+    assert (own.records, own.anomalies, own.avg_risk) == tuple(by_state[state])[1:]
+    assert own.records < Q.risk_kpis(spark, folder).first().records
+    assert Q.risk_kpis(spark, folder, "no such state").first().records == 0
+    assert [r.state for r in Q.anomalies_by_state(spark, folder, state).collect()] == [state]
+
+
+def test_forecasts_are_averaged_by_month(spark):
+    from granary.operators.dashboard import forecast_vs_actual
+
+    rows = [("A", 81, 10.0, 12.0), ("A", 81, 20.0, 16.0), ("B", 81, 60.0, 50.0), ("B", 82, 5.0, 7.0)]
+    predicted = spark.createDataFrame(rows, "state string, month int, offtake double, prediction double")
+    assert [tuple(r) for r in forecast_vs_actual(predicted).collect()] == [(81, 3, 30.0, 26.0), (82, 1, 5.0, 7.0)]
+    assert [tuple(r) for r in forecast_vs_actual(predicted, "A").collect()] == [(81, 2, 15.0, 14.0)]
+
+
 def test_scores_survive_save_and_reload(spark, folder):
     rows = Q.save_and_reload_models(spark, folder).collect()
     assert rows and all(r.differing == 0 for r in rows)
@@ -67,14 +114,14 @@ def test_score_panel_laws(spark, folder, clean_count):
         F.min("anomaly_score").alias("smin"), F.avg("is_anomaly").alias("share"),
     ).first()
     assert r.n == clean_count and 0 <= r.lo and r.hi <= 5 and r.smin >= 0
-    assert 0.03 <= r.share <= 0.07
+    assert 0.04 <= r.share <= 0.06
 
 
 def test_model_flag_agreement_covers_every_clean_row(spark, folder, clean_count):
     rows = Q.model_flag_agreement(spark, folder).collect()
     assert sum(r.rows for r in rows) == clean_count
     flagged = sum(r.flagged for r in rows)
-    assert 0.03 * clean_count <= flagged <= 0.07 * clean_count
+    assert 0.04 * clean_count <= flagged <= 0.06 * clean_count
     assert all(0.0 <= r.flagged_share <= 1.0 for r in rows)
 
 
