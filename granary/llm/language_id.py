@@ -137,6 +137,6 @@ def document_languages(spark: SparkSession, folder: str, per_language: int = EXA
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out("doc_id"))
-    chosen = at_most(labelled.select("doc_id", "lang"), "doc_id", "lang", per_language).distinct()
-    langs, matrix = learn(labelled.select("doc_id", "text", "lang").join(chosen, ["doc_id", "lang"], "left_semi"))
+    chosen = at_most(labelled.select("doc_id", "lang"), "doc_id", "lang", per_language).distinct()  # ids of about per_language rows a language
+    langs, matrix = learn(labelled.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi"))
     return predict(docs, langs, matrix).withColumn("held_out", is_held_out("doc_id"))
