@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from granary.functions.calendar import calendar_year
 from granary.functions.text import district_code
 from granary.operators import clustering, dashboard, expansion, forecasting, regions, reports
-from granary.operators.features import fit_scale, scaled_columns
+from granary.operators.features import fit_scale, scaled_columns, spread_rows
 from granary.operators.panel import clean_panel, current_panel, with_measures
 from granary.operators.scoring import commodity_mean_scores, flag, kth_smallest, rank_threshold
 from granary.sources.schemas import PANEL_SCHEMA
@@ -300,3 +300,11 @@ def test_only_decimal_cells_are_numbers(spark):
     cells = [" 12.50 ", "-3", ".5", "1e3", "5d", "0x1p3", "NaN", "Infinity", "NA", "-", ""]
     df = spark.createDataFrame([(c,) for c in cells], "cell string").select(to_number("cell").alias("n"))
     assert [r.n for r in df.collect()] == [12.5, -3.0, 0.5, 1000.0] + [None] * 7
+
+
+def test_fits_spread_large_panels_over_tasks(spark):
+    panel = spark.range(1000).coalesce(1).selectExpr("'Alpha' state", "concat('AL_D', id) district", "1 month", "'Rice' commodity", "id")
+    assert spread_rows(panel).rdd.getNumPartitions() == 1
+    spread = spread_rows(panel, rows_per_task=50)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 100
