@@ -132,3 +132,10 @@ def test_a_failed_write_leaves_the_table(spark, tmp_path):
         replace_table(spark.range(100).withColumn("id", F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("no such row")))), path)
     assert spark.read.parquet(path).count() == 5
     assert replace_table(spark.range(0), path).count() == 0 and replace_table(spark.range(2), path).count() == 2
+
+
+def test_large_exports_become_many_files(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    write_csv(spark.range(10).coalesce(1), path, rows_per_file=4)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
+    assert sorted(int(r.id) for r in spark.read.option("header", True).csv(path).collect()) == list(range(10))
