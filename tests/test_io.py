@@ -139,3 +139,19 @@ def test_large_exports_become_many_files(spark, tmp_path):
     write_csv(spark.range(10).coalesce(1), path, rows_per_file=4)
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
     assert sorted(int(r.id) for r in spark.read.option("header", True).csv(path).collect()) == list(range(10))
+
+
+def test_landing_does_not_sort_the_feed(spark, tmp_path, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from granary.plans.jobs import ingest_panel
+
+    partitioned = []
+    write = DataFrameWriter.partitionBy
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *by: partitioned.append(by) or write(self, *by))
+    columns = {"month": "if(id = 4, 999, id)", "state": "'Alpha'", "district": "'AL_D01'", "year": "2019", "commodity": "'Rice'", "ingested_at": "timestamp'2019-03-01'"}
+    feed = spark.range(1, 5).select(*[F.expr(columns.get(f.name, "null")).cast(f.dataType).alias(f.name) for f in PANEL_SCHEMA])
+    landed, quarantined = ingest_panel(feed, str(tmp_path / "landed"))
+    assert sorted(r.month for r in landed.collect()) == [1, 2, 3]
+    assert [r.month for r in quarantined.collect()] == [999]
+    assert not partitioned
