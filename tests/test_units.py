@@ -302,6 +302,12 @@ def test_only_decimal_cells_are_numbers(spark):
     assert [r.n for r in df.collect()] == [12.5, -3.0, 0.5, 1000.0] + [None] * 7
 
 
+def test_rows_are_ranked_after_they_are_dealt_out(spark):
+    plan = current_panel(spark.createDataFrame([], PANEL_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    where_read = plan.rpartition("Exchange")[2]
+    assert "Exchange" in plan and "Sort" not in where_read and "Window" not in where_read
+
+
 def test_fits_spread_large_panels_over_tasks(spark):
     panel = spark.range(1000).coalesce(1).selectExpr("'Alpha' state", "concat('AL_D', id) district", "1 month", "'Rice' commodity", "id")
     assert spread_rows(panel).rdd.getNumPartitions() == 1
