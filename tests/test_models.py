@@ -139,3 +139,11 @@ def test_no_finite_score_fails_clearly():
     with pytest.raises(ValueError, match="finite"):
         pick_best([("a", float("nan")), ("b", float("nan"))], higher_is_better=True)
     assert pick_best([("a", 0.5), ("b", 0.5)], higher_is_better=True) == "a"
+
+
+def test_comparing_clusterers_leaves_no_rows_in_memory(spark, folder):
+    from granary.plans import jobs
+
+    stored = set(spark.sparkContext._jsc.getPersistentRDDs())
+    jobs.compare_clusterers(Q.clean_panel(spark, folder))
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= stored
