@@ -106,7 +106,7 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def member_filter(ids: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size that has a bit set for every ``id``.
+    """A bitmap of fixed size that has a bit set for every ``id``, lowest bit of each byte first.
 
     It lets tasks skip most texts of no group before anything is shuffled; the few that pass by
     chance drop out in the join that follows.
@@ -114,9 +114,9 @@ def member_filter(ids: DataFrame) -> np.ndarray:
     bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     words = ids.groupBy((bit / 64).cast("int").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(xxhash64(id), {FILTER_BITS}) % 64))")).alias("bits"))
     table = words.toArrow()  # at most FILTER_BITS / 64 rows
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits = np.zeros(FILTER_BITS // 64, "<i8")
     bits[table["word"].to_numpy()] = table["bits"].to_numpy()
-    return np.unpackbits(bits.view(np.uint8), bitorder="little").view(bool)
+    return bits.view(np.uint8)
 
 
 def _linked_pairs(rows: pd.DataFrame, first: int, second: int, threshold: float, needed: dict[int, int]) -> np.ndarray:
@@ -188,12 +188,12 @@ def alike_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Data
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     needed = least_matches(threshold)
-    maybe = context_with_package(spark).broadcast(np.packbits(member_filter(members)))
+    maybe = context_with_package(spark).broadcast(member_filter(members))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = batch["bit"].to_numpy()
-            batch = batch.filter(pa.array(maybe.value[bits >> 3] >> (7 - (bits & 7)) & 1 == 1))
+            batch = batch.filter(pa.array(maybe.value[bits >> 3] >> (bits & 7) & 1 == 1))
             for words in hashed_words(batch["text"]):
                 sets = list(shingle_sets(words, n))
                 filled = [i for i, s in enumerate(sets) if len(s)]
