@@ -147,3 +147,9 @@ def test_comparing_clusterers_leaves_no_rows_in_memory(spark, folder):
     stored = set(spark.sparkContext._jsc.getPersistentRDDs())
     jobs.compare_clusterers(Q.clean_panel(spark, folder))
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= stored
+
+
+def test_reloaded_models_score_alike_in_one_pass(spark, folder, clean_count):
+    found = Q.save_and_reload_models(spark, folder)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(c, clean_count, 0, 0.0) for c in ("cluster", "anomaly_score", "prediction")]
