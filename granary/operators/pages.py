@@ -30,6 +30,19 @@ def _best(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     return states.unionByName(_ranked(states.withColumn("page", F.lit(ALL_STATES)), order, n))
 
 
+def _high_rows(scores: DataFrame, n: int, buckets: int = 1000) -> DataFrame:
+    """The rows that can be among the ``n`` highest of their state, found without sorting all rows.
+
+    Each state's rows fall into buckets.  At least ``n`` rows reach the ``n``-th highest of the
+    buckets' maxima, so no row below it counts; a state with fewer buckets keeps all its rows.
+    """
+    bucket = F.pmod(F.xxhash64("district", "month", "commodity"), F.lit(buckets)).alias("bucket")
+    peaks = scores.groupBy(F.col("state").alias("page"), bucket).agg(F.max("score").alias("least"))
+    least = _ranked(peaks, [F.col("least").desc()], n).where(F.col("position") == n).select(F.col("page").alias("state"), "least")
+    high = scores.join(F.broadcast(least), "state", "left")  # one row a state
+    return high.where(F.col("least").isNull() | (F.col("score") >= F.col("least"))).select(*scores.columns)
+
+
 def _both(df: DataFrame) -> DataFrame:
     """Each row on the page of its state and on the page of all."""
     return df.withColumn("page", F.explode(F.array(F.col("state"), F.lit(ALL_STATES))))
@@ -57,7 +70,8 @@ def dashboard_pages(scores: DataFrame, forecasts: DataFrame, top_rows: int = 20,
     summary = _both(states).groupBy("page").agg(*sums).withColumns({"score": round_half_even(mean, 2), "position": F.lit(1)})
 
     high = F.col("score").desc()
-    rows = _best(scores.select("state", "district", "month", "commodity", "score", "is_anomaly"), [high, "state", "district", "month", "commodity"], top_rows)
+    stored = scores.select("state", "district", "month", "commodity", "score", "is_anomaly")
+    rows = _best(_high_rows(stored, top_rows), [high, "state", "district", "month", "commodity"], top_rows)
     months = _both(forecasts).groupBy("page", "month").agg(F.count("*").alias("rows"), F.avg("offtake").alias("offtake"), F.avg("prediction").alias("prediction"))
     sections = {
         "summary": summary,

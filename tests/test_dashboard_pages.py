@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from granary.operators import dashboard
 from granary.operators.outlook import forecast_ahead
+from granary.operators.pages import _high_rows
 from granary.operators.panel import clean_panel, current_panel
 from granary.operators.scoring import reference_scores
 from granary.plans import jobs
@@ -165,3 +166,14 @@ def test_map_without_scores_is_a_valid_empty_document(spark, tmp_path):
     assert jobs.colour_map(spark, nothing, spark.createDataFrame([], "alias string, canonical string"), str(source), target).count() == 0
     assert document(target) == {"type": "FeatureCollection", "features": []}
     assert read_features(spark, str(source)).count() == 5
+
+
+def test_only_rows_that_can_be_among_the_highest_are_sorted(spark):
+    """Made-up scores: one large state, and a small one whose rows all stay."""
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") < 3, "small").otherwise("large").alias("state"), F.format_string("D%02d", F.col("id") % 40).alias("district"),
+        F.col("id").cast("int").alias("month"), F.lit("Rice").alias("commodity"), F.floor(F.col("id") / 2).cast("double").alias("score"), F.lit(0).alias("is_anomaly"),
+    )
+    kept = _high_rows(rows, 20)
+    assert {r["month"] for r in kept.where("state = 'large'").collect()} >= set(range(19_980, 20_000))
+    assert kept.where("state = 'small'").count() == 3 and kept.count() < 1000
