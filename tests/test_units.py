@@ -314,3 +314,8 @@ def test_fits_spread_large_panels_over_tasks(spark):
     spread = spread_rows(panel, rows_per_task=50)
     sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1000 and max(sizes) < 100
+
+
+def test_a_usual_fit_is_spread_before_its_tasks_grow_large(spark):
+    panel = spark.range(0, 600_000, 1, 1).selectExpr("'A' state", "'A_D01' district", "int(id) month", "'Rice' commodity")
+    assert spread_rows(panel).rdd.getNumPartitions() >= 3
