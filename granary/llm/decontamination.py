@@ -108,7 +108,8 @@ def word_weights(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
 def randomised_svd(spark: SparkSession, rows: list[tuple[list[int], list[float]]], width: int, rank: int) -> np.ndarray:
     """The leading right singular vectors (``width`` x at most ``rank``) of a sparse matrix.
 
-    Tasks multiply their rows; only ``width`` x ``rank`` sums come back.
+    Tasks multiply their rows; only sums come back, ``rank`` numbers for each column that a task's
+    rows use.  They travel as short rows, since one large value is copied many times on its way.
     """
     context = context_with_package(spark)
     data = spark.createDataFrame(rows, "terms array<int>, weights array<double>").repartition(PARTS)
@@ -117,15 +118,20 @@ def randomised_svd(spark: SparkSession, rows: list[tuple[list[int], list[float]]
         shared = context.broadcast(basis)
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(shared.value)
+            total, used = np.zeros_like(shared.value), np.zeros(width, bool)
             for batch in batches:
                 for terms, weights in zip(batch["terms"].to_pylist(), batch["weights"].to_pylist(), strict=True):
                     weights = np.array(weights)
                     total[terms] += np.outer(weights, weights @ shared.value[terms])
-            yield pa.record_batch({"part": [total.tobytes()]})
-
-        parts = data.mapInArrow(multiply, "part binary").collect()
-        return sum(np.frombuffer(p["part"]).reshape(basis.shape) for p in parts)
+                    used[terms] = True
+            columns = np.flatnonzero(used)
+            yield pa.record_batch({"term": columns, "sums": pa.array([total[c].tobytes() for c in columns], pa.binary())})
+
+        found = data.mapInArrow(multiply, "term long, sums binary").toArrow()
+        shared.destroy()
+        product = np.zeros_like(basis)
+        np.add.at(product, found["term"].to_numpy(), np.frombuffer(b"".join(found["sums"].to_pylist())).reshape(-1, basis.shape[1]))
+        return product
 
     basis = np.random.default_rng(11).standard_normal((width, min(rank, width)))
     for _ in range(3):

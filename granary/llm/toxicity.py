@@ -71,21 +71,23 @@ class ExampleIndex:
         filled = [i for i, (t, _) in enumerate(vectors) if len(t)]
         # Examples with the same heaviest word share blocks, which keeps the other blocks' bounds low.
         kept = sorted(filled, key=lambda i: (labels[i], vectors[i][0][np.argmax(term_weights[vectors[i][0]])], ids[i]))
-        rows = [(t, w / np.linalg.norm(w)) for t, n in (vectors[i] for i in kept) for w in [(1 + np.log(n)) * term_weights[t]]]
-        term = np.concatenate([np.zeros(0, np.int64), *(t for t, _ in rows)])
-        weight = np.concatenate([np.zeros(0), *(w for _, w in rows)])
-        example = np.repeat(np.arange(len(rows)), [len(t) for t, _ in rows])
+        # Narrow types and one column at a time: millions of postings pass through here.
+        term = np.concatenate([np.zeros(0, np.int32), *(vectors[i][0].astype(np.int32) for i in kept)])
+        weight = np.empty(len(term), np.float32)
+        ends = np.cumsum([0, *(len(vectors[i][0]) for i in kept)])
+        for i, a, b in zip(kept, ends[:-1], ends[1:], strict=True):
+            own = (1 + np.log(vectors[i][1])) * term_weights[vectors[i][0]]
+            weight[a:b] = own / np.linalg.norm(own)
+        example = np.repeat(np.arange(len(kept), dtype=np.int32), np.diff(ends))
         rows_of = np.full(len(terms), -1)
-        often = np.flatnonzero(np.bincount(term, minlength=len(terms)) > COMMON * len(rows))
+        often = np.flatnonzero(np.bincount(term, minlength=len(terms)) > COMMON * len(kept))
         rows_of[often] = np.arange(len(often))
-        weight, example = weight.astype(np.float32), example.astype(np.int32)
-        dense = rows_of[term] >= 0
+        dense = (rows_of >= 0)[term]
         common = rows_of[term[dense]].astype(np.int32), example[dense], weight[dense]
-        term, weight, example = term[~dense], weight[~dense], example[~dense]
-        order = np.lexsort((example, term))
+        order = np.flatnonzero(~dense)
+        order = order[np.argsort(term[order], kind="stable")]  # examples ascend within each term
         term, weight, example = term[order], weight[order], example[order]
-        cell = term * (len(rows) // BLOCK + 1) + example // BLOCK
-        first = np.flatnonzero(np.diff(cell, prepend=-1))
+        first = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(example // BLOCK, prepend=-1) != 0))
         return cls(
             terms, term_weights, labels[kept], ids[kept],
             np.searchsorted(term[first], np.arange(len(terms) + 1)),
@@ -214,7 +216,7 @@ def weighted_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     n, ones = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     words = examples.select("text", "label", "indexed").mapInArrow(distinct, "word long, label long, indexed long")
     counts = words.groupBy("word").agg(F.count("*").alias("df"), F.sum("label").alias("hits"), F.max("indexed").alias("indexed"))
-    table = counts.where("indexed = 1").select("word", "df", "hits").toArrow()  # words of INDEXED texts
+    table = counts.where("indexed = 1").select("word", F.col("df").cast("int"), F.col("hits").cast("int")).toArrow()  # words of INDEXED texts
     terms = table["word"].to_numpy().view(np.uint64)
     df, hits = table["df"].to_numpy().astype(float), table["hits"].to_numpy().astype(float)
     spread = df * (n - df) * ones * (n - ones)
@@ -242,13 +244,15 @@ def fit(labelled: DataFrame, examples: int = EXAMPLES, indexed: int = INDEXED, n
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(vectors_of(batch["text"], terms))
-            columns = [pa.array([v[i] for v in found], pa.list_(pa.int64())) for i in (0, 1)]
+            columns = [pa.array([v[i] for v in found], pa.list_(pa.int32())) for i in (0, 1)]
             yield pa.record_batch([batch["doc_id"], batch["label"], *columns], ["doc_id", "label", "terms", "counts"])
 
     rows = known.where("indexed").select("doc_id", "label", "text")
-    table = rows.mapInArrow(vectors, "doc_id long, label long, terms array<long>, counts array<long>").toArrow().sort_by("doc_id")
+    table = rows.mapInArrow(vectors, "doc_id long, label long, terms array<int>, counts array<int>").toArrow()
     pairs = [(t.values.to_numpy(), c.values.to_numpy()) for t, c in zip(table["terms"], table["counts"], strict=True)]
-    index = ExampleIndex.build(terms, weights, pairs, table["label"].to_numpy(), table["doc_id"].to_numpy())
+    order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
+    index = ExampleIndex.build(terms, weights, [pairs[i] for i in order], table["label"].to_numpy()[order], table["doc_id"].to_numpy()[order])
+    del table, pairs
     model = sample.sparkSession.sparkContext.broadcast(index)
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
